@@ -239,7 +239,9 @@ def _hash_ranked(train: DataFrame) -> DataFrame:
     return rank_by_hash(keyed, ["label"], "_h", ["doc_id"], position="k", group_size="n")
 
 
-def _fit_tagged(tagged: DataFrame, model_col: str, train_models: Column) -> NaiveBayesModel:
+def _fit_tagged(
+    tagged: DataFrame, model_col: str, train_models: Column, *, strict: bool = True
+) -> NaiveBayesModel:
     """Fits one model per value of ``model_col``. ``train_models`` is each
     document's array of models it trains. Counts are taken once per
     distinct array and only the count rows are fanned out."""
@@ -255,7 +257,8 @@ def _fit_tagged(tagged: DataFrame, model_col: str, train_models: Column) -> Naiv
         .select("label", "token", "_n", F.explode("_models").alias(model_col))
         .groupBy(model_col, "label", "token").agg(F.sum("_n").cast("long").alias("n"))
     )
-    return NaiveBayesModel(doc_counts, token_counts, (model_col,)).check()
+    model = NaiveBayesModel(doc_counts, token_counts, (model_col,))
+    return model.check() if strict else model
 
 
 def _held_out(tagged: DataFrame, model_col: str, test_models: Column) -> DataFrame:
@@ -297,7 +300,9 @@ def learning_curve(train: DataFrame, train_pcts: Sequence[int]) -> DataFrame:
 
     trains = F.filter(pcts, is_train)
     tests = F.filter(pcts, lambda p: ~is_train(p))
-    model = _fit_tagged(ranked, "train_pct", trains)
+    # A small share may hold only empty documents of a class; that class
+    # then cannot be scored at that share and is left out of its candidates.
+    model = _fit_tagged(ranked, "train_pct", trains, strict=False)
     held = _held_out(ranked, "train_pct", tests)
     predictions = predict(score_documents(model, held, ["label", "doc_id"]), ["train_pct", "label", "doc_id"])
     n_train = ranked.select(F.explode(trains).alias("train_pct")).groupBy("train_pct").agg(

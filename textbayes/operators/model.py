@@ -151,9 +151,14 @@ class NaiveBayesModel:
         return self
 
     def class_scoring_table(self) -> DataFrame:
-        """(keys, candidate, log_prior, log_denom): what scoring needs per class."""
+        """(keys, candidate, log_prior, log_denom): what scoring needs per class.
+
+        A class without tokens has no denominator and is not a candidate; its
+        documents still count in the other classes' priors. Models that must
+        not contain such classes are rejected by :meth:`check` first.
+        """
         k = list(self.keys)
-        return self.classes().select(
+        return self.classes().where(F.col("denom").isNotNull()).select(
             *k,
             F.col("label").alias("candidate"),
             F.log(F.col("prior")).alias("log_prior"),

@@ -52,6 +52,15 @@ _FOLDER = {
     "evaluation": "result/evaluation",
 }
 
+# Saved outputs each stage reads; the first three read only the corpus.
+_READS = {
+    "doc_count": (),
+    "word_count": (),
+    "preparation": (),
+    "prediction": ("doc_count", "word_count", "preparation"),
+    "evaluation": ("prediction",),
+}
+
 
 @dataclass(frozen=True)
 class RunInputs:
@@ -172,9 +181,11 @@ class ClassifierRun:
         commits it and returns the attempt id."""
         index = STAGES.index(stage)
         commits = self.commits()
-        upstream = commits[STAGES[index - 1]][0] if index else None
-        if index and STAGES[index - 1] not in commits:
-            raise RuntimeError(f"stage {stage!r} needs a complete {STAGES[index - 1]!r} output")
+        for needed in _READS[stage]:
+            if needed not in commits:
+                raise RuntimeError(f"stage {stage!r} needs a complete {needed!r} output")
+        previous = commits.get(STAGES[index - 1]) if index else None
+        upstream = previous[0] if previous else None
         attempt = uuid.uuid4().hex
         self._write(stage, self.stage_path(stage, attempt))
         self._commit(stage, attempt, self._signature(stage, upstream), _next_seq(commits, self))
