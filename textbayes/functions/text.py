@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # spaces, byte-order marks and U+FFFD included, belongs to a token.
 SEPARATOR_CLASS = "[ \\t\\n\\r\\x0B\\f]"
 SEPARATOR_RUN = SEPARATOR_CLASS + "+"
+TOKEN_RUN = "[^ \\t\\n\\r\\x0B\\f]+"
 
 # A line ends at CRLF, a lone LF or a lone CR.
 LINE_END = "\\r\\n|\\n|\\r"
@@ -33,10 +34,10 @@ def tokenize(text: Column) -> Column:
     """Array of the maximal runs of non-separator characters, in text order.
 
     No case folding, stemming or Unicode normalisation. NULL text gives an
-    empty array.
+    empty array. Extracting the runs directly is faster than splitting on
+    separator runs and dropping the empty pieces at the ends.
     """
-    parts = F.split(F.coalesce(text, F.lit("")), SEPARATOR_RUN)
-    return F.array_remove(parts, "")
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_RUN), 0)
 
 
 def split_lines(text: Column) -> Column:

@@ -257,7 +257,7 @@ def _fit_tagged(
         .select("label", "token", "_n", F.explode("_models").alias(model_col))
         .groupBy(model_col, "label", "token").agg(F.sum("_n").cast("long").alias("n"))
     )
-    model = NaiveBayesModel(doc_counts, token_counts, (model_col,))
+    model = NaiveBayesModel(doc_counts, token_counts, (model_col,)).materialize()
     return model.check() if strict else model
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +48,22 @@ class NaiveBayesModel:
     def with_vocabulary(self, vocabulary: str) -> NaiveBayesModel:
         return NaiveBayesModel(self.doc_counts, self.token_counts, self.keys, vocabulary)
 
+    def materialize(self) -> NaiveBayesModel:
+        """The same model with both count tables persisted (memory, spilling
+        to disk), so that scoring, checks and per-class tables reuse one
+        count of the training data instead of recounting it per action.
+
+        The per-class table is derived from the persisted counts and kept
+        too; it has one row per class and model.
+        """
+        doc_counts = self.doc_counts.persist(StorageLevel.MEMORY_AND_DISK)
+        token_counts = self.token_counts.persist(StorageLevel.MEMORY_AND_DISK)
+        model = NaiveBayesModel(doc_counts, token_counts, self.keys, self.vocabulary)
+        classes = model._class_table().persist(StorageLevel.MEMORY_AND_DISK)
+        classes.count()
+        object.__setattr__(model, "_classes", classes)
+        return model
+
     # -- per-class statistics --------------------------------------------
 
     def priors(self) -> DataFrame:
@@ -110,6 +127,10 @@ class NaiveBayesModel:
         """One row per class with documents: n_docs, prior, n_tokens,
         n_distinct, denom and p_unseen (NULL token figures for a class
         without tokens; :meth:`check` rejects those)."""
+        cached = self.__dict__.get("_classes")
+        return cached if cached is not None else self._class_table()
+
+    def _class_table(self) -> DataFrame:
         k = list(self.keys)
         return (
             self.priors()
@@ -135,8 +156,8 @@ class NaiveBayesModel:
         """
         k = list(self.keys)
         bad = (
-            self.doc_counts.where(F.col("n_docs") > 0)
-            .join(self.token_counts.select(*k, "label").distinct(), [*k, "label"], "left_anti")
+            self.classes()
+            .where((F.col("n_docs") > 0) & F.col("denom").isNull())
             .select(*k, "label")
             .orderBy(*k, "label")
             .limit(20)
@@ -144,7 +165,7 @@ class NaiveBayesModel:
         )
         if bad:
             names = ", ".join(
-                "/".join(str(v) for v in (list(r)[:-1])) + ("/" if k else "") + repr(r["label"])
+                "/".join(str(r[c]) for c in k) + ("/" if k else "") + repr(r["label"])
                 for r in bad
             )
             raise EmptyClassError(f"class has documents but no tokens: {names}")

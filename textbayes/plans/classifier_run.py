@@ -161,7 +161,7 @@ class ClassifierRun:
             )
             write_tsv(prepared, ["label", "doc_id", "joined"], path, sort_by=["label", "doc_id"])
         elif stage == "prediction":
-            model = NaiveBayesModel(self.saved_doc_counts(), self.saved_token_counts()).check()
+            model = NaiveBayesModel(self.saved_doc_counts(), self.saved_token_counts()).materialize().check()
             scores = score_documents(model, self.saved_prepared(), ["label", "doc_id"])
             predictions = predict(scores, ["label", "doc_id"])
             write_tsv(

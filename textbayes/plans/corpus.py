@@ -41,7 +41,7 @@ def corpus_model(spark: SparkSession, folder: str, vocabulary: str = "class") ->
     train = training_documents(spark, folder)
     return NaiveBayesModel(
         class_doc_counts(train), class_token_counts(train), (), vocabulary
-    ).check()
+    ).materialize().check()
 
 
 def prepared_test_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ def classify_held_out(labelled: DataFrame, key: str, train_pct: int = 70) -> Dat
     rows = labelled.select(key, "label", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     split = stratified_split(rows, train_pct, order_key=key).cache()
     train = split.where(F.col("split") == "train")
-    model = NaiveBayesModel(class_doc_counts(train), class_token_counts(train)).check()
+    model = NaiveBayesModel(class_doc_counts(train), class_token_counts(train)).materialize().check()
     held = split.where((F.col("split") == "test") & (F.col("text") != "")).select(
         key, "label", tokenize(F.col("text")).alias("tokens")
     )

@@ -62,7 +62,7 @@ def predict_runs(saved: DataFrame) -> DataFrame:
     )
     model = NaiveBayesModel(
         docs.join(complete, "run", "left_semi"), tokens.join(complete, "run", "left_semi"), ("run",)
-    ).check()
+    ).materialize().check()
     keys = [*LINE, "label", "doc_id"]
     scores = score_documents(model, prepared.join(complete, "run", "left_semi"), keys)
     return predict(scores, ["run", *keys]).select("run", "label", "doc_id", "predicted", "log_score")
