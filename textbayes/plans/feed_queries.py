@@ -13,6 +13,57 @@ from textbayes.session import new_output_dir
 
 DELIVERY = ["delivery_id", "doc_key"]
 
+# DuckDB statements over the tables registered as views under their names,
+# stating what the jobs below return.
+DEDUPLICATED_DELIVERIES_SQL = """
+SELECT DISTINCT delivery_id, doc_key, feed, sent_at, received_at, title, body
+FROM incoming_docs
+"""
+
+LATEST_VERSIONS_SQL = """
+SELECT doc_key, delivery_id, feed, sent_at, received_at, title, body
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY doc_key ORDER BY sent_at DESC, delivery_id DESC) AS rn
+  FROM incoming_docs)
+WHERE rn = 1
+"""
+
+CURRENT_LABELS_SQL = """
+SELECT doc_key, label, feedback_id, annotator, assigned_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY doc_key ORDER BY assigned_at DESC, feedback_id DESC) AS rn
+  FROM label_feedback)
+WHERE rn = 1 AND label IS NOT NULL
+"""
+
+FLAGGED_LABELS_SQL = """
+WITH entered AS (
+  SELECT DISTINCT feedback_id, doc_key, label FROM label_feedback
+  WHERE label IS NOT NULL),
+codes AS (SELECT DISTINCT label FROM class_catalog),
+folded AS (SELECT lower(label) AS folded, min(label) AS suggested FROM codes GROUP BY 1)
+SELECT e.feedback_id, e.doc_key, e.label,
+       CASE WHEN f.suggested IS NULL THEN 'unknown' ELSE 'near_match' END AS reason,
+       f.suggested
+FROM entered e
+LEFT JOIN folded f
+  ON lower(regexp_replace(e.label, '^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$', '', 'g')) = f.folded
+WHERE e.label NOT IN (SELECT label FROM codes)
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH d AS (SELECT DISTINCT delivery_id, feed, sent_at, received_at FROM incoming_docs)
+SELECT feed,
+       CAST(timezone('UTC', sent_at) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS n_deliveries,
+       CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(sent_at) > 3600000000) AS BIGINT) AS n_late,
+       CAST(count(*) FILTER (WHERE received_at < sent_at) AS BIGINT) AS n_skewed,
+       max((epoch_us(received_at) - epoch_us(sent_at)) / 1e6) AS max_delay_s
+FROM d GROUP BY 1, 2
+"""
+
 
 def _saved(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Writes ``df`` as a Parquet table below the shared folder; returns it

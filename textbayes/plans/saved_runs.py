@@ -16,6 +16,42 @@ from textbayes.sources.tsv import tsv_line
 
 LINE = ["file_path", "line_no"]
 
+# DuckDB statements over the saved_outputs table, stating what the readers
+# below return. Fields are split on tabs after one trailing CR is removed.
+SAVED_DOC_COUNTS_SQL = """
+WITH s AS (
+  SELECT file_path, line_no, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f
+  FROM saved_outputs
+  WHERE regexp_matches(file_path, '^/runs/[^/]+/intermediate/doc_count/[^/]+$'))
+SELECT file_path, line_no, regexp_extract(file_path, '^/runs/([^/]+)/', 1) AS run,
+       f[1] AS label, CAST(f[2] AS BIGINT) AS n
+FROM s
+WHERE len(f) = 2 AND f[1] <> '' AND regexp_full_match(f[2], '[0-9]+')
+"""
+
+SAVED_TOKEN_COUNTS_SQL = """
+WITH s AS (
+  SELECT file_path, line_no, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f
+  FROM saved_outputs
+  WHERE regexp_matches(file_path, '^/runs/[^/]+/intermediate/word_count/[^/]+$'))
+SELECT file_path, line_no, regexp_extract(file_path, '^/runs/([^/]+)/', 1) AS run,
+       f[1] AS label, f[2] AS token, CAST(f[3] AS BIGINT) AS n
+FROM s
+WHERE len(f) = 3 AND f[1] <> '' AND f[2] <> '' AND regexp_full_match(f[3], '[0-9]+')
+"""
+
+SAVED_PREDICTIONS_SQL = """
+WITH s AS (
+  SELECT file_path, line_no, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f
+  FROM saved_outputs
+  WHERE regexp_matches(file_path, '^/runs/[^/]+/result/prediction/[^/]+$'))
+SELECT file_path, line_no, regexp_extract(file_path, '^/runs/([^/]+)/', 1) AS run,
+       f[1] AS label, f[2] AS doc_id, f[3] AS predicted, CAST(f[4] AS DOUBLE) AS log_score
+FROM s
+WHERE len(f) = 4 AND f[1] <> '' AND f[2] <> '' AND f[3] <> ''
+  AND (regexp_full_match(f[4], '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') OR f[4] = 'NaN')
+"""
+
 
 def _saved(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "saved_outputs")
