@@ -47,7 +47,9 @@ def split_lines(text: Column) -> Column:
     lines; blank and white-space-only lines are kept as they are.
     """
     t = F.coalesce(text, F.lit(""))
-    stripped = F.regexp_replace(t, "(" + LINE_END + ")$", "")
+    # \z is the very end of the text; $ would also match before a
+    # final line end and so drop a trailing blank line.
+    stripped = F.regexp_replace(t, "(" + LINE_END + ")\\z", "")
     return F.when(t == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, LINE_END, -1)
     )
@@ -55,12 +57,12 @@ def split_lines(text: Column) -> Column:
 
 def strip_one_trailing_cr(line: Column) -> Column:
     """Removes a single carriage return left at the end of a saved line."""
-    return F.regexp_replace(line, "\\r$", "")
+    return F.regexp_replace(line, "\\r\\z", "")
 
 
 def trim_ascii_space(s: Column) -> Column:
     """Removes leading and trailing ASCII white space only."""
-    return F.regexp_replace(s, "^" + SEPARATOR_RUN + "|" + SEPARATOR_RUN + "$", "")
+    return F.regexp_replace(s, "^" + SEPARATOR_RUN + "|" + SEPARATOR_RUN + "\\z", "")
 
 
 def hex_md5(s: Column) -> Column:
