@@ -276,7 +276,7 @@ def kfold_cross_validation(train: DataFrame, folds: int = 5) -> DataFrame:
     trains = F.filter(all_folds, lambda f: f != F.col("_fold"))
     model = _fit_tagged(ranked, "fold", trains)
     held = _held_out(ranked, "fold", F.array(F.col("_fold")))
-    predictions = predict(score_documents(model, held, ["label", "doc_id"]), ["fold", "label", "doc_id"])
+    predictions = predict(score_documents(model, held, ["label", "doc_id"]), ["fold", "label", "doc_id"]).cache()
     counts = predictions.groupBy("fold").agg(
         F.count(F.lit(1)).alias("n_docs"), F.count_if(F.col("predicted") == F.col("label")).alias("n_correct")
     )

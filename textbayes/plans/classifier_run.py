@@ -82,6 +82,8 @@ class ClassifierRun:
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.inputs = inputs
+        self._known: dict[str, tuple[str, str]] | None = None
+        self._seq = 0
 
     # -- commit log --------------------------------------------------------
 
@@ -90,22 +92,33 @@ class ClassifierRun:
         return f"{self.out}/_commits"
 
     def commits(self) -> dict[str, tuple[str, str]]:
-        """Latest committed (attempt, signature) per stage."""
+        """Latest committed (attempt, signature) per stage.
+
+        The log is read once per run object; this object's own commits are
+        added as it makes them.
+        """
+        if self._known is None:
+            self._known, self._seq = self._read_log()
+        return dict(self._known)
+
+    def _read_log(self) -> tuple[dict[str, tuple[str, str]], int]:
         try:
             log = self.spark.read.parquet(self._log_path)
         except AnalysisException:
-            return {}
-        latest = log.groupBy("stage").agg(
-            F.max(F.struct("seq", "attempt", "signature")).alias("c")
-        )
-        return {r["stage"]: (r["c"]["attempt"], r["c"]["signature"]) for r in latest.collect()}
-
-    def _commit(self, stage: str, attempt: str, signature: str, seq: int) -> None:
-        row = [(stage, attempt, signature, seq)]
+            return {}, 0
+        rows = log.groupBy("stage").agg(F.max(F.struct("seq", "attempt", "signature")).alias("c")).collect()
+        known = {r["stage"]: (r["c"]["attempt"], r["c"]["signature"]) for r in rows}
+        return known, max((r["c"]["seq"] for r in rows), default=0)
+
+    def _commit(self, stage: str, attempt: str, signature: str) -> None:
+        self.commits()
+        self._seq += 1
+        row = [(stage, attempt, signature, self._seq)]
         schema = "stage string, attempt string, signature string, seq long"
         self.spark.createDataFrame(row, schema).coalesce(1).write.mode("append").parquet(
             self._log_path
         )
+        self._known[stage] = (attempt, signature)
 
     def stage_path(self, stage: str, attempt: str) -> str:
         return f"{self.out}/{_FOLDER[stage]}/{attempt}"
@@ -188,7 +201,7 @@ class ClassifierRun:
         upstream = previous[0] if previous else None
         attempt = uuid.uuid4().hex
         self._write(stage, self.stage_path(stage, attempt))
-        self._commit(stage, attempt, self._signature(stage, upstream), _next_seq(commits, self))
+        self._commit(stage, attempt, self._signature(stage, upstream))
         return attempt
 
     def run(self, stop_after: str | None = None) -> DataFrame:
@@ -212,14 +225,6 @@ class ClassifierRun:
         return self.saved_report() if stop_after in (None, "evaluation") else None
 
 
-def _next_seq(commits: dict, run: ClassifierRun) -> int:
-    try:
-        log = run.spark.read.parquet(run._log_path)
-    except AnalysisException:
-        return 1
-    return int(log.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]) + 1
-
-
 def _parsed(spark: SparkSession, path: str, parser) -> DataFrame:
     lines = read_text_folder(spark, path)
     return lines.select(parser(F.col("line")).alias("_r")).where(F.col("_r").isNotNull()).select("_r.*")

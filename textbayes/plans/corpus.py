@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textbayes.functions.partitioning import spread
 from textbayes.operators.counting import class_doc_counts, class_token_counts
 from textbayes.operators.model import NaiveBayesModel
 from textbayes.operators.scoring import prepare_documents
@@ -13,9 +14,15 @@ from textbayes.operators.selection import select_training_classes
 from textbayes.sources.corpus import read_documents
 
 
+# Tables whose rows carry whole texts; the work per row is large, so their
+# scans are spread over all cores when they arrive in few splits.
+TEXT_TABLES = ("corpus_files", "documents", "incoming_docs")
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    df = spark.read.parquet(f"{folder}/{name}.parquet")
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def corpus_documents(spark: SparkSession, folder: str) -> DataFrame:
