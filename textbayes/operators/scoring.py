@@ -61,6 +61,32 @@ def _term_frequencies(prepared: DataFrame, keys: list[str], doc_keys: list[str])
     )
 
 
+def terms_of_arrays(prepared: DataFrame, keys: Sequence[str], doc_keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(lengths, term frequencies) of documents given as token arrays, one
+    row per document."""
+    k, dk = list(keys), list(doc_keys)
+    lengths = prepared.select(*k, *dk, F.size("tokens").alias("_len"))
+    return lengths, _term_frequencies(prepared, k, dk)
+
+
+def terms_of_texts(docs: DataFrame, keys: Sequence[str], doc_keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(lengths, term frequencies) straight from texts.
+
+    Documents with empty text are left out; rows sharing a document key are
+    pooled. Term frequencies are combined map-side, so token occurrences
+    are never gathered into per-document arrays.
+    """
+    k, dk = list(keys), list(doc_keys)
+    texts = docs.where(F.col("text") != "")
+    lengths = texts.groupBy(*k, *dk).agg(F.sum(F.size(tokenize(F.col("text")))).alias("_len"))
+    tf = (
+        texts.select(*k, *dk, F.explode(tokenize(F.col("text"))).alias("token"))
+        .groupBy(*k, *dk, "token")
+        .agg(F.count(F.lit(1)).alias("tf"))
+    )
+    return lengths, tf
+
+
 def token_scores(
     model: NaiveBayesModel, prepared: DataFrame, doc_keys: Sequence[str]
 ) -> DataFrame:
@@ -96,25 +122,41 @@ def score_documents(
     ``prepared`` holds one row per document with a ``tokens`` array (and the
     model key columns when the model has keys).
     """
+    lengths, tf = terms_of_arrays(prepared, model.keys, doc_keys)
+    return score_terms(model, lengths, tf, doc_keys)
+
+
+def score_texts(model: NaiveBayesModel, docs: DataFrame, doc_keys: Sequence[str]) -> DataFrame:
+    """As :func:`score_documents` for documents given as ``text``."""
+    lengths, tf = terms_of_texts(docs, model.keys, doc_keys)
+    return score_terms(model, lengths, tf, doc_keys)
+
+
+def score_terms(
+    model: NaiveBayesModel, lengths: DataFrame, tf: DataFrame, doc_keys: Sequence[str]
+) -> DataFrame:
+    """Scores from document lengths (keys, doc_keys, _len) and term
+    frequencies (keys, doc_keys, token, tf).
+
+    The dense and sparse parts are brought together by one exchange on the
+    document key; the per-class sums, and a following :func:`predict` or
+    :func:`prediction_margins` on the same key, then need no other shuffle.
+    """
     k = list(model.keys)
     dk = list(doc_keys)
     classes = model.class_scoring_table()
-
-    lengths = prepared.select(*k, *dk, F.size("tokens").alias("_len"))
     dense = pair_with_classes(lengths, classes, k).select(
         *k, *dk, "candidate", (F.col("log_prior") - F.col("_len") * F.col("log_denom")).alias("_part")
     )
-
     seen = model.token_counts.select(
         *k, F.col("label").alias("candidate"), "token", F.log1p(F.col("n").cast("double")).alias("_w")
     )
-    sparse = (
-        _term_frequencies(prepared, k, dk)
-        .join(seen, [*k, "token"])
-        .select(*k, *dk, "candidate", (F.col("tf") * F.col("_w")).alias("_part"))
+    sparse = tf.join(seen, [*k, "token"]).select(
+        *k, *dk, "candidate", (F.col("tf") * F.col("_w")).alias("_part")
     )
     return (
         dense.unionByName(sparse)
+        .repartition(*[F.col(c) for c in k + dk])
         .groupBy(*k, *dk, "candidate")
         .agg(F.sum("_part").alias("log_score"))
     )

@@ -21,6 +21,7 @@ from textbayes.plans.corpus import (
     corpus_model,
     prepared_test_documents,
     table,
+    test_documents,
     training_documents,
 )
 from textbayes.session import new_output_dir
@@ -161,16 +162,19 @@ def token_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _test_scores(spark: SparkSession, folder: str, vocabulary: str = "class") -> DataFrame:
+    """Scores of every test document (non-empty text, files sharing label
+    and name pooled) under every trained class."""
+    model = corpus_model(spark, folder, vocabulary)
+    return scoring.score_texts(model, test_documents(spark, folder), DOC)
+
+
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.score_documents(
-        corpus_model(spark, folder), prepared_test_documents(spark, folder), DOC
-    )
+    return _test_scores(spark, folder)
 
 
 def _predictions(spark: SparkSession, folder: str, vocabulary: str = "class") -> DataFrame:
-    model = corpus_model(spark, folder, vocabulary)
-    scores = scoring.score_documents(model, prepared_test_documents(spark, folder), DOC)
-    return scoring.predict(scores, DOC)
+    return scoring.predict(_test_scores(spark, folder, vocabulary), DOC)
 
 
 def predict_global_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
