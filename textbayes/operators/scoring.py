@@ -53,20 +53,37 @@ def candidate_classes(
     )
 
 
-def _term_frequencies(prepared: DataFrame, keys: list[str], doc_keys: list[str]) -> DataFrame:
-    return (
-        prepared.select(*keys, *doc_keys, F.explode("tokens").alias("token"))
-        .groupBy(*keys, *doc_keys, "token")
-        .agg(F.count(F.lit(1)).alias("tf"))
+def _document_terms(rows: DataFrame, keys: list[str], doc_keys: list[str], tokens) -> tuple[DataFrame, DataFrame]:
+    """(lengths, term frequencies) in one pass over the token arrays.
+
+    Each row contributes its tokens plus one NULL token that carries its
+    length; a single aggregate on (document, token) then yields both the
+    term frequencies and, on the NULL rows, the pooled document lengths, so
+    the texts are tokenized once.
+    """
+    marker = F.array(F.lit(None).cast("string"))
+    occurrences = rows.select(*keys, *doc_keys, tokens.alias("_tokens")).select(
+        *keys,
+        *doc_keys,
+        F.size("_tokens").alias("_n"),
+        F.explode(F.concat(marker, F.col("_tokens"))).alias("token"),
+    )
+    terms = occurrences.groupBy(*keys, *doc_keys, "token").agg(
+        F.count("token").alias("tf"),
+        F.sum(F.when(F.col("token").isNull(), F.col("_n"))).alias("_len"),
     )
+    lengths = terms.where(F.col("token").isNull()).select(*keys, *doc_keys, "_len")
+    tf = terms.where(F.col("token").isNotNull()).select(*keys, *doc_keys, "token", "tf")
+    return lengths, tf
+
+
+def _term_frequencies(prepared: DataFrame, keys: list[str], doc_keys: list[str]) -> DataFrame:
+    return _document_terms(prepared, keys, doc_keys, F.col("tokens"))[1]
 
 
 def terms_of_arrays(prepared: DataFrame, keys: Sequence[str], doc_keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(lengths, term frequencies) of documents given as token arrays, one
-    row per document."""
-    k, dk = list(keys), list(doc_keys)
-    lengths = prepared.select(*k, *dk, F.size("tokens").alias("_len"))
-    return lengths, _term_frequencies(prepared, k, dk)
+    """(lengths, term frequencies) of documents given as token arrays."""
+    return _document_terms(prepared, list(keys), list(doc_keys), F.col("tokens"))
 
 
 def terms_of_texts(docs: DataFrame, keys: Sequence[str], doc_keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -76,15 +93,8 @@ def terms_of_texts(docs: DataFrame, keys: Sequence[str], doc_keys: Sequence[str]
     pooled. Term frequencies are combined map-side, so token occurrences
     are never gathered into per-document arrays.
     """
-    k, dk = list(keys), list(doc_keys)
     texts = docs.where(F.col("text") != "")
-    lengths = texts.groupBy(*k, *dk).agg(F.sum(F.size(tokenize(F.col("text")))).alias("_len"))
-    tf = (
-        texts.select(*k, *dk, F.explode(tokenize(F.col("text"))).alias("token"))
-        .groupBy(*k, *dk, "token")
-        .agg(F.count(F.lit(1)).alias("tf"))
-    )
-    return lengths, tf
+    return _document_terms(texts, list(keys), list(doc_keys), tokenize(F.col("text")))
 
 
 def token_scores(
