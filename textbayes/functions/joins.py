@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # broadcast size limit.
 MAX_BROADCAST_ROWS = 200_000
 
+# Largest class list attached to every document as a literal array.
+MAX_LITERAL_CLASSES = 10_000
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
@@ -28,10 +31,23 @@ def pair_with_classes(
     """Every document with every class of its model.
 
     ``keys`` name the model a row belongs to (several models fitted in one
-    job); with no keys every document meets every class. The class side is
-    one row per class and model and is broadcast when its size allows.
+    job): documents meet their model's classes through an equi-join on the
+    keys, with the class side broadcast when its size allows. A single
+    model's class table, one row per class and checked to be small, is
+    attached to each document as an array and exploded, so no join is
+    needed at all.
     """
-    small = broadcast_if_small(classes, max_rows)
     if keys:
-        return docs.join(small, keys)
-    return docs.crossJoin(small)
+        return docs.join(broadcast_if_small(classes, max_rows), keys)
+    rows = classes.limit(MAX_LITERAL_CLASSES + 1).collect()
+    if len(rows) > MAX_LITERAL_CLASSES:
+        raise ValueError(
+            f"a model with more than {MAX_LITERAL_CLASSES} classes cannot be scored densely"
+        )
+    fields = classes.schema.fields
+    literal = F.array(
+        *[F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for r in rows]
+    ).cast(f"array<{classes.schema.simpleString()}>")
+    return docs.withColumn("_class", F.explode(literal)).select(
+        *docs.columns, *[F.col(f"_class.{f.name}").alias(f.name) for f in fields]
+    )

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textbayes.functions.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from textbayes.functions.ranking import rank_by_hash
 from textbayes.functions.text import hex_md5, tokenize
 from textbayes.operators.evaluation import macro_metrics
@@ -73,28 +74,26 @@ def most_indicative_tokens(model: NaiveBayesModel, k: int = 20) -> DataFrame:
     are found per token from at most one row per class.
     """
     totals = model.class_totals().select("label", "denom")
-    n_classes = totals.count()
-    if n_classes < 2:
+    classes = totals.orderBy("denom", "label").limit(MAX_BROADCAST_ROWS + 1).collect()
+    if len(classes) < 2:
         spark = model.token_counts.sparkSession
         return spark.createDataFrame([], "label string, rank int, token string, lift double")
-    # Classes ordered by denominator: the first one that did not see a token
-    # gives its best unseen likelihood. One row per class.
-    order = F.broadcast(
-        totals.agg(
-            F.array_sort(F.collect_list(F.struct(F.col("denom").alias("d"), F.col("label").alias("l")))).alias("by_denom")
-        )
-    )
-    seen = model.token_counts.join(F.broadcast(totals), "label").select(
+    if len(classes) > MAX_BROADCAST_ROWS:
+        raise ValueError("too many classes to rank tokens by lift")
+    # Classes by increasing denominator: the first one that did not see a
+    # token gives it the best unseen likelihood. One entry per class.
+    by_denom = F.array(*[F.struct(F.lit(r["denom"]).alias("d"), F.lit(r["label"]).alias("l")) for r in classes])
+    seen = model.token_counts.join(broadcast_if_small(totals), "label").select(
         "label", "token", (F.log1p(F.col("n").cast("double")) - F.log(F.col("denom"))).alias("v")
     )
     per_token = seen.groupBy("token").agg(
         F.slice(F.array_sort(F.collect_list(F.struct((-F.col("v")).alias("neg"), F.col("label").alias("l")))), 1, 2).alias("top"),
         F.collect_set("label").alias("seen_by"),
     )
-    per_token = per_token.crossJoin(order).select(
+    per_token = per_token.select(
         "token",
         "top",
-        F.get(F.filter("by_denom", lambda c: ~F.array_contains(F.col("seen_by"), c["l"])), 0).alias("unseen_best"),
+        F.get(F.filter(by_denom, lambda c: ~F.array_contains(F.col("seen_by"), c["l"])), 0).alias("unseen_best"),
     )
     best_seen_other = F.when(
         F.col("top").getItem(0)["l"] == F.col("label"), -F.get(F.col("top"), 1)["neg"]
@@ -186,7 +185,7 @@ def approx_class_vocabulary(train: DataFrame, rsd: float = 0.01, exact_below: in
     approx = tokens.groupBy("label").agg(F.approx_count_distinct("token", rsd).alias("approx_distinct"))
     small = approx.where(F.col("approx_distinct") < exact_below).select("label")
     exact = (
-        tokens.join(F.broadcast(small), "label", "left_semi")
+        tokens.join(broadcast_if_small(small), "label", "left_semi")
         .distinct()
         .groupBy("label")
         .agg(F.count(F.lit(1)).alias("_exact"))
@@ -210,7 +209,7 @@ def approx_top_tokens(train: DataFrame, k: int = 20, sample_budget: float = 1e7,
     sizes = occ.groupBy("label").agg(F.count(F.lit(1)).alias("_N"))
     rate = F.least(F.lit(1.0), F.lit(sample_budget) / F.col("_N"))
     h = F.conv(F.substring(F.md5(F.concat_ws("\u0000", "path", F.col("pos").cast("string")).cast("binary")), 1, 12), 16, 10).cast("double") / float(16**12)
-    sampled = occ.join(F.broadcast(sizes), "label").where(h < rate)
+    sampled = occ.join(broadcast_if_small(sizes), "label").where(h < rate)
     counted = sampled.groupBy("label", "token", "_N").agg(F.count(F.lit(1)).alias("_c"))
     est = counted.select(
         "label", "token", "_N", F.round(F.col("_c") / F.least(F.lit(1.0), F.lit(sample_budget) / F.col("_N"))).cast("long").alias("est_n")

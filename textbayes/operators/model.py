@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textbayes.functions.joins import broadcast_if_small
@@ -67,17 +67,14 @@ class NaiveBayesModel:
     # -- per-class statistics --------------------------------------------
 
     def priors(self) -> DataFrame:
-        """(keys, label, prior): each class's unsmoothed share of documents."""
+        """(keys, label, prior): each class's unsmoothed share of documents.
+
+        The total is a window sum over the class table of each model, which
+        has one row per class.
+        """
         k = list(self.keys)
-        totals = self.doc_counts.groupBy(*k).agg(F.sum("n_docs").alias("_total"))
-        joined = (
-            self.doc_counts.join(F.broadcast(totals), k)
-            if k
-            else self.doc_counts.crossJoin(F.broadcast(totals))
-        )
-        return joined.select(
-            *k, "label", (F.col("n_docs") / F.col("_total")).alias("prior")
-        )
+        total = F.sum("n_docs").over(Window.partitionBy(*k))
+        return self.doc_counts.select(*k, "label", (F.col("n_docs") / total).alias("prior"))
 
     def class_totals(self) -> DataFrame:
         """(keys, label, n_tokens, n_distinct, denom) for classes with tokens."""
@@ -88,16 +85,15 @@ class NaiveBayesModel:
         )
         if self.vocabulary == "class":
             extra = F.col("n_distinct")
-        else:
-            vocab = self.token_counts.groupBy(*k).agg(
-                F.count_distinct("token").alias("_vocab")
-            )
-            totals = (
-                totals.join(F.broadcast(vocab), k)
-                if k
-                else totals.crossJoin(F.broadcast(vocab))
+        elif k:
+            vocab = self.token_counts.select(*k, "token").distinct().groupBy(*k).agg(
+                F.count(F.lit(1)).alias("_vocab")
             )
+            totals = totals.join(broadcast_if_small(vocab), k)
             extra = F.col("_vocab")
+        else:
+            # One number: the distinct tokens over all classes together.
+            extra = F.lit(self.token_counts.select("token").distinct().count())
         return totals.select(
             *k,
             "label",
