@@ -20,6 +20,7 @@ from textbayes.functions.text import hex_md5, tokenize
 from textbayes.operators.evaluation import macro_metrics
 from textbayes.operators.model import NaiveBayesModel
 from textbayes.operators.scoring import predict, score_documents
+from textbayes.session import shared_dir
 
 # ---------------------------------------------------------------------------
 # Positions and rankings
@@ -34,6 +35,7 @@ def with_global_position(df: DataFrame, order_cols: Sequence[str], name: str = "
     row per partition) plus its place inside the partition. The sorted rows
     are checkpointed first so that both uses see the same partitioning.
     """
+    shared_dir(df.sparkSession)
     ordered = (
         df.orderBy(*order_cols)
         .withColumn("_pid", F.spark_partition_id())

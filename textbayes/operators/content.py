@@ -42,6 +42,21 @@ def duplicate_content_groups(entries: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_content_members(entries: DataFrame) -> DataFrame:
+    """(first_path, path, label) for every file in a group of identical
+    content: the row-per-member form of :func:`duplicate_content_groups`,
+    which keeps even a group holding a large share of the corpus spread
+    over many tasks instead of one array."""
+    keyed = _with_bytes(entries)
+    groups = (
+        keyed.groupBy("_key")
+        .agg(F.min("path").alias("first_path"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .drop("_n")
+    )
+    return keyed.join(groups, "_key").select("first_path", "path", "label")
+
+
 def train_test_leakage(entries: DataFrame) -> DataFrame:
     """Test files whose bytes equal those of at least one training file,
     with the number of such training copies and the first of them."""

@@ -29,6 +29,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textbayes.functions.partitioning import spread
 from textbayes.operators.counting import class_doc_counts, class_token_counts
 from textbayes.operators.evaluation import evaluation_report
 from textbayes.operators.model import NaiveBayesModel
@@ -226,5 +227,5 @@ class ClassifierRun:
 
 
 def _parsed(spark: SparkSession, path: str, parser) -> DataFrame:
-    lines = read_text_folder(spark, path)
+    lines = spread(read_text_folder(spark, path))
     return lines.select(parser(F.col("line")).alias("_r")).where(F.col("_r").isNotNull()).select("_r.*")

@@ -16,7 +16,7 @@ from textbayes.sources.corpus import read_documents
 
 # Tables whose rows carry whole texts; the work per row is large, so their
 # scans are spread over all cores when they arrive in few splits.
-TEXT_TABLES = ("corpus_files", "documents", "incoming_docs")
+TEXT_TABLES = ("corpus_files", "documents", "incoming_docs", "saved_outputs")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
