@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -237,7 +238,11 @@ def approx_length_quantiles(train: DataFrame, accuracy: int = 10000) -> DataFram
 def _hash_ranked(train: DataFrame) -> DataFrame:
     """Training documents numbered per label by MD5 of doc_id, then doc_id."""
     keyed = train.select("path", "label", "doc_id", "text", hex_md5(F.col("doc_id")).alias("_h"))
-    return rank_by_hash(keyed, ["label"], "_h", ["doc_id"], position="k", group_size="n")
+    # Used to fit the models, to pick the held-out documents and to count
+    # them, so the ranking is computed once.
+    return rank_by_hash(keyed, ["label"], "_h", ["doc_id"], position="k", group_size="n").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
 
 
 def _fit_tagged(
