@@ -126,6 +126,12 @@ class NaiveBayesModel:
         cached = self.__dict__.get("_classes")
         return cached if cached is not None else self._class_table()
 
+    def release(self) -> None:
+        """Drops the tables :meth:`materialize` persisted."""
+        for df in (self.doc_counts, self.token_counts, self.__dict__.get("_classes")):
+            if df is not None:
+                df.unpersist()
+
     def _class_table(self) -> DataFrame:
         k = list(self.keys)
         return (

@@ -184,6 +184,7 @@ class ClassifierRun:
                 path,
                 sort_by=["label", "doc_id"],
             )
+            model.release()
         elif stage == "evaluation":
             report = evaluation_report(self.saved_predictions())
             report.coalesce(1).write.mode("errorifexists").parquet(path)
