@@ -169,3 +169,25 @@ def test_tokenizer_and_lines(spark):
     lines = spark.createDataFrame([("x\r\ny\r\n\r\nz",), ("p\rq\n",), ("",)], "text string")
     got = [r["l"] for r in lines.select(split_lines(F.col("text")).alias("l")).collect()]
     assert got == [["x", "y", "", "z"], ["p", "q"], []]
+
+
+def test_dataframe_api_matches_the_worked_example(spark, tmp_path):
+    from textbayes.plans.classifier import classify, train, train_and_report
+    from textbayes.operators.scoring import assemble_documents
+
+    train_docs = spark.createDataFrame(TEXTBOOK_TRAIN, "label string, doc_id string, text string")
+    test_docs = spark.createDataFrame(TEXTBOOK_TEST, "label string, doc_id string, text string")
+    model = train(train_docs)
+    (row,) = classify(test_docs, model).collect()
+    assert row["predicted"] == "no" and row["log_score"] == pytest.approx(-6.879356, abs=1e-6)
+    only_yes = train(train_docs, labels=["yes"])
+    assert [r["label"] for r in only_yes.classes().collect()] == ["yes"]
+    report = {(r["scope"], r["label"], r["metric"]): r["value"]
+              for r in train_and_report(train_docs, test_docs, out=str(tmp_path / "run")).collect()}
+    assert report[("micro", None, "precision")] == 0.0
+    assert sorted(p.name for p in (tmp_path / "run").iterdir()) == ["doc_count", "prediction", "word_count"]
+    tokens = spark.createDataFrame(
+        [("a", "1", "y"), ("a", "1", "x"), ("a", "1", "y"), ("b", "2", None)], "label string, doc_id string, token string"
+    )
+    got = {(r["label"], r["doc_id"]): list(r["tokens"]) for r in assemble_documents(tokens).collect()}
+    assert got == {("a", "1"): ["x", "y", "y"], ("b", "2"): []}

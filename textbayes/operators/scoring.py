@@ -41,6 +41,18 @@ def prepare_documents(docs: DataFrame, doc_keys: Sequence[str] = ("label", "doc_
     )
 
 
+def assemble_documents(tokens: DataFrame, doc_keys: Sequence[str] = ("label", "doc_id")) -> DataFrame:
+    """One record per document from one-token-per-row input (as a line scan
+    yields after tokenizing each line): all its tokens, repeats kept, sorted.
+
+    Rows with a NULL token mark documents without tokens and give an empty
+    array.
+    """
+    return tokens.groupBy(*doc_keys).agg(
+        F.array_sort(F.collect_list("token")).alias("tokens")
+    )
+
+
 def candidate_classes(
     model: NaiveBayesModel, prepared: DataFrame, doc_keys: Sequence[str]
 ) -> DataFrame:

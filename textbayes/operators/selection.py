@@ -15,6 +15,11 @@ def selected_labels(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("selected")).select("label").distinct()
 
 
+def select_classes(docs: DataFrame, labels: list[str]) -> DataFrame:
+    """Documents whose label is one of ``labels`` (byte-exact)."""
+    return docs.where(F.col("label").isin(list(labels)))
+
+
 def select_training_classes(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Training documents: files directly under ``train/<label>/`` whose label
     equals a selected catalogue label byte for byte.

@@ -316,6 +316,11 @@ def duplicate_content_groups(spark: SparkSession, folder: str) -> DataFrame:
     return content.duplicate_content_groups(_entries(spark, folder))
 
 
+def duplicate_content_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file that has a byte-identical copy, with its group's first path."""
+    return content.duplicate_content_members(_entries(spark, folder))
+
+
 def validate_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine table of corpus files with the first reason that applies;
     saved as Parquet below the shared folder and returned from there."""
