@@ -106,3 +106,28 @@ def test_corpus_stream_counts_each_file_once(spark, small_folder):
     assert got == want
     docs = {r["label"]: r["n_docs"] for r in model.doc_counts.collect()}
     assert docs == {r["label"]: r["n_docs"] for r in corpus_queries.count_class_documents(spark, small_folder).collect()}
+
+
+def test_event_time_hourly_volume_emits_closed_windows_once(spark, small_folder):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    # Files arrive in received_at order: rows are late by at most the feed's
+    # few days, within the watermark's lateness.
+    t = pq.read_table(f"{small_folder}/incoming_docs.parquet").sort_by("received_at")
+    size = -(-t.num_rows // 4)
+    pieces = [t.slice(i * size, size) for i in range(4)]
+    _write(pieces[:2], source, 0)
+    out = os.path.join(work, "out")
+    feed_stream.start_hourly_volume_stream(spark, source, out, max_files_per_trigger=1).awaitTermination()
+    _write(pieces[2:], source, 2)
+    feed_stream.start_hourly_volume_stream(spark, source, out, max_files_per_trigger=1).awaitTermination()
+    emitted = spark.read.parquet(os.path.join(out, "windows")).collect()
+    keys = [(r["feed"], r["window_start"]) for r in emitted]
+    assert len(keys) == len(set(keys)) and keys
+    deliveries = table(spark, small_folder, "incoming_docs")
+    distinct = feed.deduplicate_deliveries(deliveries).withColumn("w", F.window("sent_at", "1 hour").start)
+    expected = {(r["feed"], r["w"]): (r["a"], r["b"]) for r in distinct.groupBy("feed", "w").agg(
+        F.count_distinct("delivery_id").alias("a"), F.count_distinct("doc_key").alias("b")).collect()}
+    for r in emitted:
+        assert expected[(r["feed"], r["window_start"])] == (r["n_deliveries"], r["n_documents"])
