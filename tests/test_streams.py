@@ -131,3 +131,34 @@ def test_event_time_hourly_volume_emits_closed_windows_once(spark, small_folder)
         F.count_distinct("delivery_id").alias("a"), F.count_distinct("doc_key").alias("b")).collect()}
     for r in emitted:
         assert expected[(r["feed"], r["window_start"])] == (r["n_deliveries"], r["n_documents"])
+
+
+def test_corpus_stream_from_a_directory(spark):
+    from pyspark.sql import Row
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = os.path.join(work, "corpus")
+    # Made-up corpus files arriving in two waves.
+    first = {"train/A/1.txt": b"x y\r\nx\r\n", "train/B/2.txt": b"y\n", "test/A/3.txt": b"x\n"}
+    second = {"train/A/4.txt": b"z\n", "train/A/deep/5.txt": b"w\n", "train/C/6.txt": b"c\n"}
+
+    def put(files):
+        for rel, data in files.items():
+            path = os.path.join(root, *rel.split("/"))
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            with open(path, "wb") as f:
+                f.write(data)
+
+    catalog = spark.createDataFrame([Row(label="A", selected=True), Row(label="B", selected=True),
+                                     Row(label="C", selected=False)])
+    state = corpus_stream.CorpusState(os.path.join(work, "state"))
+    put(first)
+    corpus_stream.start_corpus_stream(spark, root, catalog, state, root="file:" + root,
+                                      source_format="binaryFile").awaitTermination()
+    put(second)
+    corpus_stream.start_corpus_stream(spark, root, catalog, state, root="file:" + root,
+                                      source_format="binaryFile").awaitTermination()
+    model = corpus_stream.current_model(spark, state)
+    assert {(r["label"], r["token"]): r["n"] for r in model.token_counts.collect()} == {
+        ("A", "x"): 2, ("A", "y"): 1, ("A", "z"): 1, ("B", "y"): 1}
+    assert {r["label"]: r["n_docs"] for r in model.doc_counts.collect()} == {"A": 2, "B": 1}

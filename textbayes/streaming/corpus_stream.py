@@ -23,6 +23,8 @@ from textbayes.sources.corpus import DEFAULT_ROOT, read_documents
 from textbayes.streaming.changelog import ChangeLog
 
 FILE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class CorpusState:
@@ -47,13 +49,19 @@ def start_corpus_stream(
     state: CorpusState,
     *,
     root: str = DEFAULT_ROOT,
+    source_format: str = "parquet",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Streams file-listing rows from ``source`` into the state's logs.
 
-    Hidden files, files outside the train folders of selected classes and
-    deeper files are skipped, as in :func:`select_training_classes`.
+    ``source`` is a folder (or path pattern) of Parquet file-listing tables,
+    or, with ``source_format="binaryFile"``, the corpus directory itself,
+    whose new files are picked up as they appear (``root`` is then the
+    directory's URI as it appears in ``path``, for example ``file:/data/corpus``;
+    zero-byte files yield no row from this source). Hidden files, files
+    outside the train folders of selected classes and deeper files are
+    skipped, as in :func:`select_training_classes`.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -70,12 +78,22 @@ def start_corpus_stream(
         state.tokens.append(counts, batch_id)
         train.unpersist()
 
-    reader = spark.readStream.schema(FILE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = reader.parquet(source).writeStream.foreachBatch(handle).option(
-        "checkpointLocation", state.checkpoint()
-    )
+    if source_format == "binaryFile":
+        # New files of a directory tree, oldest first; each file once.
+        reader = (
+            spark.readStream.format("binaryFile")
+            .schema(BINARY_FILE_SCHEMA)
+            .option("recursiveFileLookup", "true")
+        )
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = reader.load(source).withColumnRenamed("modificationTime", "modification_time")
+    else:
+        reader = spark.readStream.schema(FILE_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = reader.format(source_format).load(source)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", state.checkpoint())
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
