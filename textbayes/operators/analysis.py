@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textbayes.functions.joins import MAX_BROADCAST_ROWS, broadcast_if_small
-from textbayes.functions.ranking import rank_by_hash
+from textbayes.functions.ranking import hash_order_cuts, rank_by_hash
 from textbayes.functions.text import hex_md5, tokenize
 from textbayes.operators.evaluation import macro_metrics
 from textbayes.operators.model import NaiveBayesModel
@@ -298,26 +298,35 @@ def kfold_cross_validation(train: DataFrame, folds: int = 5) -> DataFrame:
 
 def learning_curve(train: DataFrame, train_pcts: Sequence[int]) -> DataFrame:
     """Held-out accuracy per training share. For share ``p`` a document with
-    number ``k`` in a class of ``n`` trains when ``(k − 1)·100 < p·n``."""
-    ranked = _hash_ranked(train)
-    pcts = F.array(*[F.lit(int(p)) for p in train_pcts])
-    def is_train(p: Column) -> Column:
-        return (F.col("k") - 1) * 100 < p * F.col("n")
-
-    trains = F.filter(pcts, is_train)
-    tests = F.filter(pcts, lambda p: ~is_train(p))
+    number ``k`` in a class of ``n`` trains when ``(k − 1)·100 < p·n``, that
+    is when its (MD5 of doc_id, doc_id) is at most the class's cut key for
+    ``p``; the cuts (one per class and share) are found from key columns
+    alone and compared row by row."""
+    keyed = train.select("path", "label", "doc_id", "text", hex_md5(F.col("doc_id")).alias("_h"))
+    cuts = hash_order_cuts(keyed, ["label"], "_h", "doc_id", train_pcts)
+    per_label = cuts.groupBy("label").agg(
+        F.collect_list(F.struct("share", "cut_hash", "cut_tie")).alias("_cuts")
+    )
+    tagged = keyed.join(broadcast_if_small(per_label), "label")
+    key = F.struct(F.col("_h"), F.col("doc_id"))
+
+    def trains_at(c: Column) -> Column:
+        return F.coalesce(c["cut_hash"].isNotNull() & (key <= F.struct(c["cut_hash"], c["cut_tie"])), F.lit(False))
+
+    trains = F.transform(F.filter("_cuts", trains_at), lambda c: c["share"])
+    tests = F.transform(F.filter("_cuts", lambda c: ~trains_at(c)), lambda c: c["share"])
     # A small share may hold only empty documents of a class; that class
     # then cannot be scored at that share and is left out of its candidates.
-    model = _fit_tagged(ranked, "train_pct", trains, strict=False)
-    held = _held_out(ranked, "train_pct", tests)
+    model = _fit_tagged(tagged, "train_pct", trains, strict=False)
+    held = _held_out(tagged, "train_pct", tests)
     predictions = predict(score_documents(model, held, ["label", "doc_id"]), ["train_pct", "label", "doc_id"])
-    n_train = ranked.select(F.explode(trains).alias("train_pct")).groupBy("train_pct").agg(
+    n_train = tagged.select(F.explode(trains).alias("train_pct")).groupBy("train_pct").agg(
         F.count(F.lit(1)).alias("n_train")
     )
     tested = predictions.groupBy("train_pct").agg(
         F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("predicted") == F.col("label")).alias("n_correct")
     )
-    shares = ranked.sparkSession.createDataFrame([(int(p),) for p in train_pcts], "train_pct int")
+    shares = train.sparkSession.createDataFrame([(int(p),) for p in train_pcts], "train_pct int")
     return (
         shares.join(n_train, "train_pct", "left")
         .join(tested, "train_pct", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textbayes.functions.joins import broadcast_if_small
-from textbayes.functions.ranking import hash_fraction, rank_by_hash
+from textbayes.functions.ranking import hash_fraction, hash_order_cuts
 from textbayes.functions.text import hex_md5
 
 
@@ -46,19 +46,19 @@ def stratified_split(
 
     Within a class documents are numbered from 1 by the hex MD5 of
     ``order_key`` then ``order_key``; number ``k`` is for training when
-    ``(k - 1) · 100 < train_pct · n``. The numbering is exact but never sorts
-    a whole class in one task (see :func:`rank_by_hash`).
+    ``(k - 1) · 100 < train_pct · n``, i.e. when its key is at most the
+    class's cut key (see :func:`hash_order_cuts`). The cuts, one row per
+    class, are broadcast and compared row by row, so the documents
+    themselves are never shuffled or sorted.
     """
-    ranked = rank_by_hash(
-        docs.withColumn("_h", hex_md5(F.col(order_key).cast("string"))),
-        [label],
-        "_h",
-        [order_key],
+    keyed = docs.withColumn("_h", hex_md5(F.col(order_key).cast("string")))
+    cuts = hash_order_cuts(keyed, [label], "_h", order_key, [train_pct]).select(label, "cut_hash", "cut_tie")
+    is_train = F.struct(F.col("_h"), F.col(order_key)) <= F.struct(F.col("cut_hash"), F.col("cut_tie"))
+    return (
+        keyed.join(broadcast_if_small(cuts), label)
+        .withColumn("split", F.when(F.coalesce(is_train, F.lit(False)), "train").otherwise("test"))
+        .drop("_h", "cut_hash", "cut_tie")
     )
-    is_train = (F.col("k") - 1) * 100 < F.lit(train_pct) * F.col("group_size")
-    return ranked.withColumn(
-        "split", F.when(is_train, "train").otherwise("test")
-    ).drop("_h", "k", "group_size")
 
 
 def approx_stratified_split(

@@ -76,7 +76,7 @@ def classify_held_out(labelled: DataFrame, key: str, train_pct: int = 70) -> Dat
     text counts as an empty document in the priors.
     """
     rows = labelled.select(key, "label", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    split = stratified_split(rows, train_pct, order_key=key).cache()
+    split = stratified_split(rows, train_pct, order_key=key)
     train = split.where(F.col("split") == "train")
     model = NaiveBayesModel(class_doc_counts(train), class_token_counts(train)).materialize().check()
     held = split.where((F.col("split") == "test") & (F.col("text") != "")).select(
