@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textbayes.functions.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from textbayes.functions.joins import MAX_BROADCAST_ROWS, broadcast_if_small, small_table
 from textbayes.functions.ranking import hash_order_cuts, rank_by_hash
 from textbayes.functions.text import hex_md5, tokenize
 from textbayes.operators.evaluation import macro_metrics
@@ -304,10 +304,12 @@ def learning_curve(train: DataFrame, train_pcts: Sequence[int]) -> DataFrame:
     alone and compared row by row."""
     keyed = train.select("path", "label", "doc_id", "text", hex_md5(F.col("doc_id")).alias("_h"))
     cuts = hash_order_cuts(keyed, ["label"], "_h", "doc_id", train_pcts)
-    per_label = cuts.groupBy("label").agg(
-        F.collect_list(F.struct("share", "cut_hash", "cut_tie")).alias("_cuts")
+    per_label = small_table(
+        cuts.groupBy("label").agg(F.collect_list(F.struct("share", "cut_hash", "cut_tie")).alias("_cuts"))
     )
-    tagged = keyed.join(broadcast_if_small(per_label), "label")
+    # Read to fit the models, to pick the held-out documents and to count
+    # them: persisted so the texts are scanned once.
+    tagged = keyed.join(per_label, "label").persist(StorageLevel.MEMORY_AND_DISK)
     key = F.struct(F.col("_h"), F.col("doc_id"))
 
     def trains_at(c: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textbayes.functions.joins import broadcast_if_small
+from textbayes.functions.joins import broadcast_if_small, small_table
 from textbayes.functions.ranking import hash_fraction, hash_order_cuts
 from textbayes.functions.text import hex_md5
 
@@ -48,14 +48,16 @@ def stratified_split(
     ``order_key`` then ``order_key``; number ``k`` is for training when
     ``(k - 1) · 100 < train_pct · n``, i.e. when its key is at most the
     class's cut key (see :func:`hash_order_cuts`). The cuts, one row per
-    class, are broadcast and compared row by row, so the documents
-    themselves are never shuffled or sorted.
+    class, are computed once, broadcast and compared row by row, so the
+    documents themselves are never shuffled or sorted.
     """
     keyed = docs.withColumn("_h", hex_md5(F.col(order_key).cast("string")))
-    cuts = hash_order_cuts(keyed, [label], "_h", order_key, [train_pct]).select(label, "cut_hash", "cut_tie")
+    cuts = small_table(
+        hash_order_cuts(keyed, [label], "_h", order_key, [train_pct]).select(label, "cut_hash", "cut_tie")
+    )
     is_train = F.struct(F.col("_h"), F.col(order_key)) <= F.struct(F.col("cut_hash"), F.col("cut_tie"))
     return (
-        keyed.join(broadcast_if_small(cuts), label)
+        keyed.join(cuts, label)
         .withColumn("split", F.when(F.coalesce(is_train, F.lit(False)), "train").otherwise("test"))
         .drop("_h", "cut_hash", "cut_tie")
     )

@@ -8,6 +8,7 @@ the held-out rows are predicted.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +77,9 @@ def classify_held_out(labelled: DataFrame, key: str, train_pct: int = 70) -> Dat
     text counts as an empty document in the priors.
     """
     rows = labelled.select(key, "label", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    split = stratified_split(rows, train_pct, order_key=key)
+    # Both the training counts and the held-out scores read the split rows;
+    # persisting them keeps it to one scan of the texts.
+    split = stratified_split(rows, train_pct, order_key=key).persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(F.col("split") == "train")
     model = NaiveBayesModel(class_doc_counts(train), class_token_counts(train)).materialize().check()
     held = split.where((F.col("split") == "test") & (F.col("text") != "")).select(
