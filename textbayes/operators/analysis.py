@@ -209,7 +209,7 @@ def approx_top_tokens(train: DataFrame, k: int = 20, sample_budget: float = 1e7,
     ``N`` are not reported.
     """
     occ = train.select("path", "label", F.posexplode(tokenize(F.col("text"))).alias("pos", "token"))
-    sizes = occ.groupBy("label").agg(F.count(F.lit(1)).alias("_N"))
+    sizes = train.groupBy("label").agg(F.sum(F.size(tokenize(F.col("text")))).cast("long").alias("_N"))
     rate = F.least(F.lit(1.0), F.lit(sample_budget) / F.col("_N"))
     h = F.conv(F.substring(F.md5(F.concat_ws("\u0000", "path", F.col("pos").cast("string")).cast("binary")), 1, 12), 16, 10).cast("double") / float(16**12)
     sampled = occ.join(broadcast_if_small(sizes), "label").where(h < rate)
