@@ -162,3 +162,24 @@ def test_corpus_stream_from_a_directory(spark):
     assert {(r["label"], r["token"]): r["n"] for r in model.token_counts.collect()} == {
         ("A", "x"): 2, ("A", "y"): 1, ("A", "z"): 1, ("B", "y"): 1}
     assert {r["label"]: r["n_docs"] for r in model.doc_counts.collect()} == {"A": 2, "B": 1}
+
+
+def test_compaction_keeps_the_current_state(spark, small_folder, feed_model):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    pieces = _split_into_files(f"{small_folder}/incoming_docs.parquet", 4, 9)
+    state = feed_stream.FeedState(os.path.join(work, "state"))
+    _write(pieces[:2], source, 0)
+    feed_stream.start_feed_stream(spark, source, state, feed_model, max_files_per_trigger=1).awaitTermination()
+    feed_stream.compact(spark, state)
+    feed_stream.compact(spark, state)
+    _write(pieces[2:], source, 2)
+    feed_stream.start_feed_stream(spark, source, state, feed_model, max_files_per_trigger=1).awaitTermination()
+    compacted = {r["doc_key"]: (r["delivery_id"], r["predicted"]) for r in feed_stream.current_predictions(spark, state).collect()}
+    volume = {(r["feed"], r["window_start"]): r["n_deliveries"] for r in feed_stream.hourly_volume(spark, state).collect()}
+
+    plain = feed_stream.FeedState(os.path.join(work, "plain"))
+    feed_stream.start_feed_stream(spark, source, plain, feed_model).awaitTermination()
+    assert compacted == {r["doc_key"]: (r["delivery_id"], r["predicted"]) for r in feed_stream.current_predictions(spark, plain).collect()}
+    assert volume == {(r["feed"], r["window_start"]): r["n_deliveries"] for r in feed_stream.hourly_volume(spark, plain).collect()}
