@@ -25,13 +25,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` computed once and kept as a local table, for results of at
-    most ``max_rows`` rows (one per class, say) that several later plans
-    read: they then neither recompute nor re-plan it."""
+def small_table(df: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """``df`` computed once and kept as a broadcast local table when it has
+    at most ``max_rows`` rows (one per class, say), so that the plans reading
+    it neither recompute nor re-plan it. A larger ``df`` is returned as it
+    is and joined the ordinary way."""
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows")
+        return df
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
