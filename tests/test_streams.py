@@ -97,6 +97,7 @@ def test_corpus_stream_counts_each_file_once(spark, small_folder):
     state = corpus_stream.CorpusState(os.path.join(work, "state"))
     _write(pieces[:2], source, 0)
     corpus_stream.start_corpus_stream(spark, source, catalog, state, max_files_per_trigger=1).awaitTermination()
+    state.compact(spark)
     # The rest arrives, one file repeating an earlier one.
     _write(pieces[2:] + [pieces[0]], source, 2)
     corpus_stream.start_corpus_stream(spark, source, catalog, state, max_files_per_trigger=1).awaitTermination()

@@ -41,6 +41,11 @@ class CorpusState:
     def checkpoint(self) -> str:
         return f"{self.dir}/_checkpoints/corpus"
 
+    def compact(self, spark: SparkSession) -> None:
+        """Folds both logs into snapshots of their distinct rows."""
+        self.files.compact(spark, lambda log: log.distinct())
+        self.tokens.compact(spark, lambda log: log.distinct())
+
 
 def start_corpus_stream(
     spark: SparkSession,
