@@ -79,3 +79,29 @@ def test_tsv_round_trip_and_rejection(spark):
     bad = spark.createDataFrame([("A", "tab\there", 1)], "label string, token string, n long")
     with pytest.raises(Exception, match="cannot be exported"):
         tsv_line(bad, ["label", "token", "n"]).collect()
+
+
+def test_reading_a_saved_run_folder(spark):
+    from textbayes.sources.saved_outputs import read_doc_counts, read_predictions, read_saved_folder, validate_saved_outputs
+
+    root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "saved")
+    # Made-up outputs of one earlier run, with a CRLF line and a bad line.
+    files = {
+        "r 1/intermediate/doc_count/part-r-00000": "A\t3\r\nB\t2\n",
+        "r 1/intermediate/doc_count/part-r-00001": "C\tx\n",
+        "r 1/result/prediction/part-r-00000": "A\tf1\tA\t-1.5\nB\tf2\tA\tNaN\n",
+    }
+    for rel, text in files.items():
+        path = os.path.join(root, *rel.split("/"))
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as f:
+            f.write(text)
+    lines = read_saved_folder(spark, root)
+    got = sorted((r["file_path"], r["line_no"], r["line"]) for r in lines.collect())
+    assert got[0] == ("/runs/r 1/intermediate/doc_count/part-r-00000", 1, "A\t3\r")
+    assert len(got) == 5
+    counts = {(r["run"], r["label"]): r["n"] for r in read_doc_counts(lines).collect()}
+    assert counts == {("r 1", "A"): 3, ("r 1", "B"): 2}
+    assert [r["line"] for r in validate_saved_outputs(lines).collect()] == ["C\tx"]
+    preds = sorted((r["doc_id"], r["log_score"]) for r in read_predictions(lines).collect())
+    assert preds[0] == ("f1", -1.5) and preds[1][0] == "f2"
