@@ -107,6 +107,12 @@ def packed_words(data: np.ndarray) -> np.ndarray:
     return out[: len(data)]
 
 
+def words_at(data: np.ndarray) -> np.ndarray:
+    """A view of a byte array that has the 64-bit word from every byte on,
+    for picking some of them without a copy of all; the last 7 bytes begin none."""
+    return np.ndarray((max(0, len(data) - 7),), "<u8", np.ascontiguousarray(data), strides=(1,))
+
+
 _P1, _P2, _P3, _P4, _P5 = (
     np.uint64(p)
     for p in (

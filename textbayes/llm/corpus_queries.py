@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textbayes.llm.decontamination import benchmark_hits
+from textbayes.llm.embedding_dedup import embedding_groups
 from textbayes.llm.packing import pack_documents
+from textbayes.llm.quality import CUT, fit_quality, with_quality
 from textbayes.llm.repeats import without_repeats
 from textbayes.llm.simhash import near_duplicates
 from textbayes.llm.token_files import token_checksums, write_tokens
 from textbayes.llm.tokens import default_tokenizer
+from textbayes.llm.url_rules import judge_urls
 from textbayes.session import new_output_dir
 
 
@@ -60,3 +63,35 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort(F.col("items").cast("array<string>")), ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learned without the labels of a fixed quarter of the ids."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_quality(docs, _table(spark, folder, "labels").filter(~held_out))
+    return with_quality(docs, model).select("row.doc_id", "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted")
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of each embedding with a cosine of 0.95 or more to others."""
+    return embedding_groups(_table(spark, folder, "embeddings"), min_cosine=0.95)
+
+
+# Hosts and path starts of the pages to keep and to leave out.
+PAGE_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages the URL rules keep, and by which rule."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    found = judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules)
+    return found.select("row.page_id", "host", "path", "rule", "verdict")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textbayes.llm.buffers import joined, packed_words, runs
+from textbayes.llm.buffers import joined, mixed, packed_words, runs, words_at
 
 WINDOW = 50
 GRAM = 20
@@ -39,14 +39,14 @@ _M1, _M2, _M3 = (np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F,
 _LAST = np.iinfo(np.int64).max
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    words = packed_words(data)
-    h = words[:-12] * _M1
+def _gram_hashes(first: np.ndarray, second: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of runs of ``GRAM`` bytes from the words 0, 8 and 12 bytes into them."""
+    h = first * _M1
     h ^= h >> np.uint64(29)
-    h += words[8:-4]
+    h += second
     h *= _M2
     h ^= h >> np.uint64(32)
-    h += words[12:]
+    h += last
     h *= _M3
     h ^= h >> np.uint64(32)
     return h
@@ -66,30 +66,29 @@ class Chunk:
         """Find every anchor: the first window that has it, the number of
         such windows, its place and its hash."""
         size = len(self.data)
-        place, hashes = np.zeros(size, np.int32), np.zeros(size, np.uint64)
-        for at in range(0, size, _BLOCK):
-            part = self.data[at : at + _BLOCK + WINDOW + 12]
-            if len(part) < WINDOW + 12:
-                part = np.concatenate([part, np.zeros(WINDOW + 12, np.uint8)])
-            h = _gram_hashes(part)
-            least = (h & ~_PLACE) | np.arange(len(h), dtype=np.uint64)
-            for step in (1, 2, 4, 8, STARTS - 16):
-                least = np.minimum(least[:-step], least[step:])
-            n = min(_BLOCK, size - at, len(least))
-            place[at : at + n] = (least[:n] & _PLACE).astype(np.int32) + at
-            n = min(len(h), size - at)
-            hashes[at : at + n] = h[:n]
         steps = np.zeros(size + 1, np.int8)
         long = self.ends - self.starts >= WINDOW
         steps[self.starts[long]] = 1
         steps[self.ends[long] - WINDOW + 1] -= 1
-        windows = np.flatnonzero(np.cumsum(steps[:-1], dtype=np.int8))
-        anchors = place[windows]
-        new = np.flatnonzero(np.diff(anchors, prepend=-1))
-        self.first = windows[new]
-        self.count = np.diff(new, append=len(windows))
-        self.anchor = anchors[new].astype(np.int64)
-        self.hash = hashes[self.anchor] >> np.uint64(24)
+        inside = np.cumsum(steps[:-1], dtype=np.int8).astype(bool)
+        found = [np.zeros((3, 0), np.int64)]
+        for at in range(0, size, _BLOCK):
+            windows = np.flatnonzero(inside[at : at + _BLOCK])
+            if not len(windows):
+                continue
+            part = self.data[at : at + _BLOCK + WINDOW + 12]
+            words = packed_words(np.concatenate([part, np.zeros(WINDOW + 12, np.uint8)]))
+            least = _gram_hashes(words[:-12], words[8:-4], words[12:])
+            least = (least & ~_PLACE) | np.arange(len(least), dtype=np.uint64)
+            for step in (1, 2, 4, 8, STARTS - 16):
+                least = np.minimum(least[:-step], least[step:])
+            anchors = (least[windows] & _PLACE).astype(np.int64)
+            new = np.flatnonzero(np.diff(anchors, prepend=-1))
+            found.append(np.stack([windows[new] + at, np.diff(new, append=len(windows)), anchors[new] + at]))
+        self.first, self.count, self.anchor = np.concatenate(found, axis=1)
+        words = words_at(self.data)
+        # Anchors have small hashes; scrambled, they spread evenly over the buckets.
+        self.hash = mixed(_gram_hashes(*(words[self.anchor + k] for k in (0, 8, 12)))) >> np.uint64(24)
         self.doc = np.searchsorted(self.ends, self.first, "right")
 
     def hash_places(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -152,7 +151,7 @@ def _shared_suffixes(table: pa.Table, replies: pa.Table, buckets: int) -> pa.Tab
 
     rows = np.flatnonzero(shared[inverse])
     begin, count, anchor = chunk.first[rows], chunk.count[rows], chunk.anchor[rows]
-    end, words = begin + count + WINDOW - 1, packed_words(np.concatenate([chunk.data, np.zeros(8, np.uint8)]))
+    end, words = begin + count + WINDOW - 1, words_at(chunk.data)
     same = count.astype(np.uint64) * _M1 + (anchor - begin).astype(np.uint64)
     for at in (*(begin + 8 * k for k in range(WINDOW // 8)), *(end - 8 * k for k in range(4, 0, -1))):
         same = (same ^ (same >> np.uint64(32))) * _M2 + words[at]
@@ -257,7 +256,7 @@ def _without_repeats(table: pa.Table, replies: pa.Table, whole_characters: bool)
         return pa.table({})
     chunk = Chunk(table)
     windows = np.frombuffer(b"".join(replies.column("windows").to_pylist()), "<i4").reshape(-1, 3).astype(np.int64)
-    bits = np.zeros(len(chunk.data), np.int64)
+    bits = np.zeros(len(chunk.data), np.int32)
     alias = windows[:, 1] >= 0
     bits[windows[~alias, 0]] = windows[~alias, 2]
     bits[windows[alias, 0]] = bits[windows[alias, 1]]
@@ -267,7 +266,7 @@ def _without_repeats(table: pa.Table, replies: pa.Table, whole_characters: bool)
         start = at[(bits[at] >> j) & 1 == 1] + j
         steps[start] += 1
         steps[start + WINDOW] -= 1
-    removed = np.cumsum(steps[:-1]) > 0
+    removed = np.cumsum(steps[:-1], dtype=np.int32) > 0
     if whole_characters:
         lead = np.flatnonzero((chunk.data & 0xC0) != 0x80)
         if len(lead):
@@ -277,8 +276,8 @@ def _without_repeats(table: pa.Table, replies: pa.Table, whole_characters: bool)
     spans = np.searchsorted(doc, np.arange(len(chunk.ids) + 1)).astype(np.int32)
     kept = ~removed
     kept[chunk.ends] = False
-    before = np.concatenate([[0], np.cumsum(kept)])
-    offsets = np.append(before[chunk.starts], before[-1])
+    sizes = np.add.reduceat(kept, chunk.starts, dtype=np.int64)
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
     texts = pa.Array.from_buffers(pa.large_binary(), len(chunk.ids), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(chunk.data[kept])])
     pair = pa.StructArray.from_arrays([pa.array(start - chunk.starts[doc]), pa.array(end - chunk.starts[doc])], ["start", "end"])
     return pa.table(
