@@ -7,6 +7,7 @@ turns it into a list of turns. Everything here is built-in SQL functions.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,37 +27,34 @@ def field_paths(kind: T.DataType, prefix: str = "") -> list[str]:
     return [prefix]
 
 
-def fingerprint(kind: T.DataType) -> str:
-    return hashlib.sha256("\n".join(field_paths(kind)).encode()).hexdigest()
+def fingerprint(paths: Iterable[str]) -> str:
+    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
 @dataclass(frozen=True)
 class Layout:
-    """``schema``: the fields besides an id; ``turns``: SQL that makes the list
+    """``paths``: the fields besides an id; ``turns``: SQL that makes the list
     of turns from them, or None if each record is one turn of several."""
 
-    schema: str
+    paths: tuple[str, ...]
     turns: str | None
 
-    def key(self) -> str:
-        return fingerprint(T.StructType.fromDDL(self.schema))
-
 
 _LAYOUTS = (
-    Layout("turn bigint, role string, text string", None),
-    Layout("messages array<struct<role: string, content: string>>", "transform(messages, m -> struct(m.role AS role, m.content AS text))"),
+    Layout(("turn", "role", "text"), None),
+    Layout(("messages[].role", "messages[].content"), "transform(messages, m -> struct(m.role AS role, m.content AS text))"),
     Layout(
-        "conversations array<struct<from: string, value: string>>",
+        ("conversations[].from", "conversations[].value"),
         "transform(conversations, m -> struct(CASE m.from WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.from END AS role, m.value AS text))",
     ),
-    Layout("prompt string, response string", "array(struct('user' AS role, prompt AS text), struct('assistant' AS role, response AS text))"),
-    Layout("prompt string, completion string", "array(struct('user' AS role, prompt AS text), struct('assistant' AS role, completion AS text))"),
+    Layout(("prompt", "response"), "array(struct('user' AS role, prompt AS text), struct('assistant' AS role, response AS text))"),
+    Layout(("prompt", "completion"), "array(struct('user' AS role, prompt AS text), struct('assistant' AS role, completion AS text))"),
     Layout(
-        "instruction string, input string, output string",
+        ("instruction", "input", "output"),
         "array(struct('user' AS role, concat_ws('\\n\\n', instruction, nullif(input, '')) AS text), struct('assistant' AS role, output AS text))",
     ),
 )
-LAYOUTS = {layout.key(): layout for layout in _LAYOUTS}
+LAYOUTS = {fingerprint(layout.paths): layout for layout in _LAYOUTS}
 
 
 def canonical_turns(records: DataFrame, conv_id: str = "conv_id") -> DataFrame:
@@ -69,7 +67,7 @@ def canonical_turns(records: DataFrame, conv_id: str = "conv_id") -> DataFrame:
     repeated records stay apart and a null list gives no turns.
     """
     kind = records.drop(conv_id).schema
-    layout = LAYOUTS.get(fingerprint(kind))
+    layout = LAYOUTS.get(fingerprint(field_paths(kind)))
     if layout is None:
         raise ValueError(f"no mapping for records with the fields {', '.join(field_paths(kind))}")
     own = F.col(conv_id).alias("conv_id")
