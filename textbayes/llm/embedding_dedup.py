@@ -24,13 +24,13 @@ from textbayes.llm.components import connected_components
 from textbayes.llm.tables import saved
 
 BLOCKS = 8
-CELL = 0.25
+CELL = 0.5
 STEP = 1 / 127
 
 # Vectors that a cell should hold about, which sets how many dimensions the grid has.
 CELL_VECTORS = 4000
 
-# Rows that a cell compares with all others at a time.
+# Rows and columns that a cell compares at a time, so that the distances stay in a core's cache.
 TILE = 512
 
 
@@ -71,18 +71,22 @@ def _near_in_cell(ids: np.ndarray, sketches: np.ndarray, block: int, cell: int,
     parts = list(ranges.parts())
     _, own, grid, reach = parts[block]
     mine = points[:, own]
-    squares = (mine**2).sum(axis=1)
+    half, one = (mine**2).sum(axis=1, keepdims=True) / 2, np.ones((len(ids), 1), np.float32)
+    # One product gives half the squared distance.
+    left, right = np.hstack([-mine, half, one]), np.ascontiguousarray(np.hstack([mine, one, half]).T)
+    limit = np.float32(reach**2 / 2 + 1e-5)
     found = [(np.zeros(0, np.int64),) * 2]
-    for at in range(0, len(ids), TILE):
-        gap = squares[at : at + TILE, None] + squares[None, at:] - 2 * (mine[at : at + TILE] @ mine[at:].T)
-        a, b = np.nonzero(gap <= reach**2 + 1e-5)
-        a, b = a[b > a] + at, b[b > a] + at
+    for at, to in ((i, j) for i in range(0, len(ids), TILE) for j in range(i, len(ids), TILE)):
+        gap = left[at : at + TILE] @ right[:, to : to + TILE]
+        a, b = np.divmod(np.flatnonzero(gap <= limit), gap.shape[1])
+        a, b = a + at, b + to
+        a, b = a[b > a], b[b > a]
         for cut in range(0, len(a), 1 << 18):
             x, y = a[cut : cut + (1 << 18)], b[cut : cut + (1 << 18)]
             apart = (sketches[x].astype(np.int32) - sketches[y]) ** 2
             keep = apart.sum(axis=1) * STEP**2 <= ranges.whole**2 + 1e-5
-            for _, earlier, _, limit in parts[:block]:
-                keep &= apart[:, earlier].sum(axis=1) * STEP**2 > limit**2 + 1e-5
+            for _, earlier, _, most in parts[:block]:
+                keep &= apart[:, earlier].sum(axis=1) * STEP**2 > most**2 + 1e-5
             x, y = x[keep], y[keep]
             middle = (sketches[x][:, grid].astype(np.float64) + sketches[y][:, grid]) * (STEP / 2)
             here = _cells(middle) == cell
