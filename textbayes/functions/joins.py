@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 # broadcast size limit.
 MAX_BROADCAST_ROWS = 200_000
 
-# Largest class list attached to every document as a literal array.
+# Largest class list attached to every document as a literal array. A longer
+# one is sent to the tasks as a table of one row.
 MAX_LITERAL_CLASSES = 10_000
 
 
@@ -51,11 +52,10 @@ def pair_with_classes(
     if keys:
         return docs.join(broadcast_if_small(classes, max_rows), keys)
     rows = classes.limit(MAX_LITERAL_CLASSES + 1).collect()
-    if len(rows) > MAX_LITERAL_CLASSES:
-        raise ValueError(
-            f"a model with more than {MAX_LITERAL_CLASSES} classes cannot be scored densely"
-        )
     fields = classes.schema.fields
+    if len(rows) > MAX_LITERAL_CLASSES:
+        listed = classes.agg(F.collect_list(F.struct(*classes.columns)).alias("_classes"))
+        return docs.crossJoin(listed).select(*docs.columns, F.inline("_classes"))
     literal = F.array(
         *[F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for r in rows]
     ).cast(f"array<{classes.schema.simpleString()}>")

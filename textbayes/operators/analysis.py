@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textbayes.functions.joins import MAX_BROADCAST_ROWS, broadcast_if_small, small_table
+from textbayes.functions.joins import broadcast_if_small, small_table
 from textbayes.functions.ranking import hash_order_cuts, rank_by_hash
 from textbayes.functions.text import hex_md5, tokenize
 from textbayes.operators.evaluation import macro_metrics
@@ -76,34 +76,26 @@ def most_indicative_tokens(model: NaiveBayesModel, k: int = 20) -> DataFrame:
     smallest denominator among those that never saw it (``1 / D``). Both
     are found per token from at most one row per class.
     """
-    totals = model.class_totals().select("label", "denom")
-    classes = totals.orderBy("denom", "label").limit(MAX_BROADCAST_ROWS + 1).collect()
-    if len(classes) < 2:
-        spark = model.token_counts.sparkSession
-        return spark.createDataFrame([], "label string, rank int, token string, lift double")
-    if len(classes) > MAX_BROADCAST_ROWS:
-        raise ValueError("too many classes to rank tokens by lift")
     # Classes by increasing denominator: the first one that did not see a
-    # token gives it the best unseen likelihood. One entry per class.
-    by_denom = F.array(*[F.struct(F.lit(r["denom"]).alias("d"), F.lit(r["label"]).alias("l")) for r in classes])
+    # token gives it the best unseen likelihood.
+    place = F.row_number().over(Window.orderBy("denom", "label"))
+    totals = model.class_totals().select("label", "denom", place.alias("place"))
     seen = model.token_counts.join(broadcast_if_small(totals), "label").select(
-        "label", "token", (F.log1p(F.col("n").cast("double")) - F.log(F.col("denom"))).alias("v")
+        "label", "token", "place", (F.log1p(F.col("n").cast("double")) - F.log(F.col("denom"))).alias("v")
     )
+    missing = F.aggregate(F.array_sort(F.collect_list("place")), F.lit(1), lambda first, p: F.when(p == first, first + 1).otherwise(first))
     per_token = seen.groupBy("token").agg(
         F.slice(F.array_sort(F.collect_list(F.struct((-F.col("v")).alias("neg"), F.col("label").alias("l")))), 1, 2).alias("top"),
-        F.collect_set("label").alias("seen_by"),
-    )
-    per_token = per_token.select(
-        "token",
-        "top",
-        F.get(F.filter(by_denom, lambda c: ~F.array_contains(F.col("seen_by"), c["l"])), 0).alias("unseen_best"),
+        missing.alias("place"),
     )
+    unseen = broadcast_if_small(totals.select("place", F.col("denom").alias("_unseen_denom")))
+    per_token = per_token.join(unseen, "place", "left").drop("place")
     best_seen_other = F.when(
         F.col("top").getItem(0)["l"] == F.col("label"), -F.get(F.col("top"), 1)["neg"]
     ).otherwise(-F.col("top").getItem(0)["neg"])
-    unseen_other = -F.log(F.col("unseen_best")["d"])
+    unseen_other = -F.log(F.col("_unseen_denom"))
     other = F.greatest(best_seen_other, unseen_other)
-    lifts = seen.join(per_token, "token").select("label", "token", (F.col("v") - other).alias("lift"))
+    lifts = seen.join(per_token, "token").select("label", "token", (F.col("v") - other).alias("lift")).where("lift IS NOT NULL")
     w = Window.partitionBy("label").orderBy(F.col("lift").desc(), F.col("token"))
     return (
         lifts.withColumn("rank", F.row_number().over(w))
@@ -178,7 +170,7 @@ def corpus_statistics(entries: DataFrame) -> DataFrame:
 # Sketches
 
 
-def approx_class_vocabulary(train: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_class_vocabulary(train: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
     """Distinct tokens per label estimated with HyperLogLog++.
 
     Labels whose estimate is below ``exact_below`` are counted exactly in a
@@ -198,27 +190,21 @@ def approx_class_vocabulary(train: DataFrame, rsd: float = 0.01, exact_below: in
     )
 
 
-def approx_top_tokens(train: DataFrame, k: int = 20, sample_budget: float = 1e7, min_share: float = 0.007) -> DataFrame:
-    """Heavy-hitter tokens per label from a hash sample of token occurrences.
+def approx_top_tokens(train: DataFrame, k: int = 20, tracked: int = 10_000, min_share: float = 0.007) -> DataFrame:
+    """Heavy-hitter tokens per label from one mergeable frequency sketch.
 
-    A label with ``N`` occurrences keeps each occurrence with probability
-    ``min(1, sample_budget / N)``, decided by a hash of its document and
-    position; the sampled counts scaled back up estimate ``n`` with a
-    standard error of at most ``N / sqrt(sample_budget)``. Labels below the
-    budget are counted exactly. Tokens estimated under ``min_share`` of
-    ``N`` are not reported.
+    The sketch follows ``tracked`` tokens of each label, whatever its size;
+    an estimate is off by about ``1 / tracked`` of the label's occurrences at
+    most. Tokens estimated under ``min_share`` of them are not reported.
     """
-    occ = train.select("path", "label", F.posexplode(tokenize(F.col("text"))).alias("pos", "token"))
-    sizes = train.groupBy("label").agg(F.sum(F.size(tokenize(F.col("text")))).cast("long").alias("_N"))
-    rate = F.least(F.lit(1.0), F.lit(sample_budget) / F.col("_N"))
-    h = F.conv(F.substring(F.md5(F.concat_ws("\u0000", "path", F.col("pos").cast("string")).cast("binary")), 1, 12), 16, 10).cast("double") / float(16**12)
-    sampled = occ.join(broadcast_if_small(sizes), "label").where(h < rate)
-    counted = sampled.groupBy("label", "token", "_N").agg(F.count(F.lit(1)).alias("_c"))
-    est = counted.select(
-        "label", "token", "_N", F.round(F.col("_c") / F.least(F.lit(1.0), F.lit(sample_budget) / F.col("_N"))).cast("long").alias("est_n")
-    ).where(F.col("est_n") >= F.col("_N") * min_share)
-    w = Window.partitionBy("label").orderBy(F.col("est_n").desc(), F.col("token"))
-    return est.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select("label", "token", "est_n")
+    found = (
+        train.select("label", F.explode(tokenize(F.col("text"))).alias("token"))
+        .groupBy("label")
+        .agg(F.count(F.lit(1)).alias("_N"), F.expr(f"approx_top_k(token, {int(k)}, {int(tracked)})").alias("_top"))
+    )
+    return found.select("label", "_N", F.inline("_top").alias("token", "est_n")).where(
+        F.col("est_n") >= F.col("_N") * min_share
+    ).drop("_N")
 
 
 def approx_length_quantiles(train: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -107,7 +107,7 @@ def validate_corpus_files(files: DataFrame, catalog: DataFrame, root: str = DEFA
         "length",
         "content",
         segs.alias("_segs"),
-    ).join(labels, F.element_at(F.col("_segs"), -2) == F.col("_cat"), "left")
+    ).join(labels, F.try_element_at(F.col("_segs"), F.lit(-2)) == F.col("_cat"), "left")
     content = F.col("content")
     as_text = content.cast("string")
     checks = [

@@ -184,7 +184,8 @@ class NaiveBayesModel:
         return self.classes().where(F.col("denom").isNotNull()).select(
             *k,
             F.col("label").alias("candidate"),
-            F.log(F.col("prior")).alias("log_prior"),
+            # A class saved with no documents is never the best one.
+            F.when(F.col("prior") > 0, F.log("prior")).otherwise(float("-inf")).alias("log_prior"),
             F.log(F.col("denom")).alias("log_denom"),
         )
 

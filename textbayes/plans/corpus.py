@@ -42,13 +42,19 @@ def test_documents(spark: SparkSession, folder: str) -> DataFrame:
     return corpus_documents(spark, folder).where(F.col("split") == "test")
 
 
-def corpus_model(spark: SparkSession, folder: str, vocabulary: str = "class") -> NaiveBayesModel:
-    """The model counted from the training documents, checked for classes
-    with documents but no tokens."""
+def corpus_counts(spark: SparkSession, folder: str, vocabulary: str = "class") -> NaiveBayesModel:
+    """The counts of the training documents. They may hold a class without
+    tokens, which has a prior but can't be scored."""
     train = training_documents(spark, folder)
     return NaiveBayesModel(
         class_doc_counts(train), class_token_counts(train), (), vocabulary
-    ).materialize().check()
+    ).materialize()
+
+
+def corpus_model(spark: SparkSession, folder: str, vocabulary: str = "class") -> NaiveBayesModel:
+    """The model counted from the training documents, checked for classes
+    with documents but no tokens."""
+    return corpus_counts(spark, folder, vocabulary).check()
 
 
 def prepared_test_documents(spark: SparkSession, folder: str) -> DataFrame:

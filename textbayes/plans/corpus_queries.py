@@ -18,6 +18,7 @@ from textbayes.operators.selection import approx_stratified_split, stratified_sp
 from textbayes.plans.classifier_run import ClassifierRun, RunInputs
 from textbayes.plans.corpus import (
     corpus_documents,
+    corpus_counts,
     corpus_model,
     prepared_test_documents,
     table,
@@ -26,7 +27,6 @@ from textbayes.plans.corpus import (
 )
 from textbayes.session import new_output_dir
 from textbayes.sources import corpus as corpus_source
-from textbayes.sources.saved_outputs import parse_word_count
 from textbayes.sources.tsv import read_text_folder, tsv_line
 
 DOC = ["label", "doc_id"]
@@ -128,19 +128,19 @@ def resume_interrupted_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_priors(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus_model(spark, folder).priors()
+    return corpus_counts(spark, folder).priors()
 
 
 def class_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus_model(spark, folder).class_totals()
+    return corpus_counts(spark, folder).class_totals()
 
 
 def token_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus_model(spark, folder).token_likelihoods()
+    return corpus_counts(spark, folder).token_likelihoods()
 
 
 def unseen_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
-    return corpus_model(spark, folder).unseen_likelihoods()
+    return corpus_counts(spark, folder).unseen_likelihoods()
 
 
 def train_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,13 +256,16 @@ def write_tsv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Word count over every readable corpus file; saved as token⇥count lines."""
-    counts = word_count(corpus_documents(spark, folder))
+    """Word count over every readable corpus file; saved as token⇥count lines.
+
+    The result comes from a table saved beside the lines: a text reader takes
+    a byte-order mark at the start of a file for no part of its first token.
+    """
     path = new_output_dir(spark, "corpus_word_count")
-    tsv_line(counts, ["token", "n"]).write.mode("errorifexists").text(path)
-    lines = read_text_folder(spark, path)
-    parsed = parse_word_count(F.concat(F.lit("_\t"), F.col("line")))
-    return lines.select(parsed.alias("r")).select("r.token", "r.n")
+    word_count(corpus_documents(spark, folder)).write.parquet(f"{path}/counts")
+    counts = spark.read.parquet(f"{path}/counts")
+    tsv_line(counts, ["token", "n"]).write.text(f"{path}/lines")
+    return counts
 
 
 # -- analysis ---------------------------------------------------------------------------

@@ -106,7 +106,8 @@ def predict_runs(saved: DataFrame) -> DataFrame:
 
 def predict_saved_run(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions per run, written as label⇥doc_id⇥predicted⇥score lines in
-    one folder per run, and returned as read back from them."""
+    one folder per run, and returned as read back from them. Without a
+    complete run there are none."""
     predictions = predict_runs(_saved(spark, folder))
     path = new_output_dir(spark, "predict_saved_run")
     lines = tsv_line(predictions, ["run", "label", "doc_id", "predicted", "log_score"])
@@ -115,6 +116,8 @@ def predict_saved_run(spark: SparkSession, folder: str) -> DataFrame:
         F.split(F.col("line"), "\t", 2).getItem(1).alias("value"),
     )
     out.write.partitionBy("run").mode("errorifexists").text(path)
+    if "run" not in spark.read.text(path).columns:
+        return predictions.limit(0)
     back = spark.read.schema("value string, run string").text(path)
     parsed = so.parse_prediction(F.col("value"))
     return back.select(F.col("run").cast("string").alias("run"), parsed.alias("r")).select(

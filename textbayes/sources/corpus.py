@@ -13,6 +13,8 @@ directory name are two different classes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,15 +46,16 @@ def path_identity(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     return files.select(
         "path",
         segs.getItem(0).alias("split"),
-        F.element_at(segs, -2).alias("label"),
+        F.try_element_at(segs, F.lit(-2)).alias("label"),
         F.element_at(segs, -1).alias("doc_id"),
         (F.size(segs) - 2).cast("int").alias("depth"),
         _is_hidden(segs).alias("hidden"),
     )
 
 
-def corpus_entries(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Visible files under ``root`` with identity, raw ``content`` and ``text``.
+def corpus_entries(files: DataFrame, root: str = DEFAULT_ROOT, keep: Sequence[str] = ()) -> DataFrame:
+    """Visible files under ``root`` with identity, raw ``content`` and ``text``,
+    and the columns of the listing that ``keep`` names.
 
     The building block of :func:`read_documents` for jobs that also need the
     bytes (copy detection, validation).
@@ -61,28 +64,29 @@ def corpus_entries(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     segs = _segments(F.col("path"), root)
     return (
         files.where(F.col("path").startswith(prefix))
-        .select("path", "content", segs.alias("_segs"))
+        .select("path", "content", *keep, segs.alias("_segs"))
         .where(~_is_hidden(F.col("_segs")))
         .select(
             "path",
             F.col("_segs").getItem(0).alias("split"),
-            F.element_at("_segs", -2).alias("label"),
+            F.try_element_at("_segs", F.lit(-2)).alias("label"),
             F.element_at("_segs", -1).alias("doc_id"),
             (F.size("_segs") - 2).cast("int").alias("depth"),
             "content",
             decode_utf8(F.col("content")).alias("text"),
+            *keep,
         )
     )
 
 
-def read_documents(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+def read_documents(files: DataFrame, root: str = DEFAULT_ROOT, keep: Sequence[str] = ()) -> DataFrame:
     """One document per visible file below ``root``, labelled by its directory.
 
     ``text`` is the content decoded as UTF-8 with invalid bytes replaced by
     U+FFFD. Zero-byte and unreadable (NULL content) files stay in as empty
     documents, because they still count towards class priors.
     """
-    return corpus_entries(files, root).drop("content")
+    return corpus_entries(files, root, keep).drop("content")
 
 
 def token_lines(docs: DataFrame) -> DataFrame:

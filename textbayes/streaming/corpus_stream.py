@@ -71,9 +71,8 @@ def start_corpus_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         listed = batch.select("path", "modification_time", "content")
-        docs = select_training_classes(read_documents(listed, root), catalog)
-        versions = listed.select("path", "modification_time")
-        train = docs.join(versions, "path").dropDuplicates(["path", "modification_time"]).persist()
+        docs = select_training_classes(read_documents(listed, root, keep=["modification_time"]), catalog)
+        train = docs.dropDuplicates(["path", "modification_time"]).persist()
         state.files.append(train.select("path", "modification_time", "label"), batch_id)
         counts = (
             train.select("path", "modification_time", "label", F.explode(tokenize(F.col("text"))).alias("token"))
