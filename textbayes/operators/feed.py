@@ -77,6 +77,26 @@ def deduplicate_feedback(feedback: DataFrame) -> DataFrame:
     return feedback.dropDuplicates(["feedback_id"])
 
 
+def label_disagreement(feedback: DataFrame) -> DataFrame:
+    """Documents that were given at least two different labels, with all their
+    feedback in order of ``assigned_at``, then ``feedback_id``.
+
+    Labels compare byte for byte. A withdrawal stays as a NULL among
+    ``labels``; ``n_labels`` counts the different labels without it.
+    """
+    events = F.array_sort(F.collect_list(F.struct("assigned_at", "feedback_id", "label", "annotator")))
+    found = deduplicate_feedback(feedback).groupBy("doc_key").agg(
+        F.count_distinct("label").alias("n_labels"), events.alias("_events")
+    )
+    return found.where(F.col("n_labels") > 1).select(
+        "doc_key",
+        "n_labels",
+        F.col("_events.label").alias("labels"),
+        F.col("_events.annotator").alias("annotators"),
+        F.col("_events.assigned_at").alias("assigned_at"),
+    )
+
+
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))

@@ -101,6 +101,11 @@ def current_feedback_labels(spark: SparkSession, folder: str) -> DataFrame:
     return _saved(spark, labels, "current_feedback_labels")
 
 
+def label_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose annotators disagreed or changed their mind, for audits."""
+    return feed.label_disagreement(table(spark, folder, "label_feedback"))
+
+
 def validate_feedback_labels(spark: SparkSession, folder: str) -> DataFrame:
     flagged = feed.validate_feedback_labels(
         table(spark, folder, "label_feedback"), table(spark, folder, "class_catalog")
