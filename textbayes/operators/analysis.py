@@ -10,6 +10,7 @@ then run once, keyed by the model.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +21,7 @@ from textbayes.functions.ranking import hash_order_cuts, rank_by_hash
 from textbayes.functions.text import hex_md5, tokenize
 from textbayes.operators.evaluation import macro_metrics
 from textbayes.operators.model import NaiveBayesModel
-from textbayes.operators.scoring import predict, score_documents
+from textbayes.operators.scoring import class_weights, is_token, predict, score_terms, terms_of_texts
 from textbayes.session import shared_dir
 
 # ---------------------------------------------------------------------------
@@ -253,11 +254,11 @@ def _fit_tagged(
     return model.check() if strict else model
 
 
-def _held_out(tagged: DataFrame, model_col: str, test_models: Column) -> DataFrame:
-    """Held-out documents with non-empty text, once per model that tests them."""
-    return tagged.where(F.col("text") != "").select(
-        F.explode(test_models).alias(model_col), "label", "doc_id", tokenize(F.col("text")).alias("tokens")
-    )
+def _held_out_terms(tagged: DataFrame, model_col: str, test_models: Column) -> DataFrame:
+    """Terms of the held-out documents with non-empty text, once for each model
+    that tests them. They are counted first and fanned out after that."""
+    terms = terms_of_texts(tagged.select("label", "doc_id", "text", test_models.alias("_models")), ["label", "doc_id", "_models"])
+    return terms.select("label", "doc_id", "term", "tf", F.explode("_models").alias(model_col))
 
 
 def kfold_cross_validation(train: DataFrame, folds: int = 5) -> DataFrame:
@@ -267,8 +268,9 @@ def kfold_cross_validation(train: DataFrame, folds: int = 5) -> DataFrame:
     all_folds = F.sequence(F.lit(0), F.lit(folds - 1))
     trains = F.filter(all_folds, lambda f: f != F.col("_fold"))
     model = _fit_tagged(ranked, "fold", trains)
-    held = _held_out(ranked, "fold", F.array(F.col("_fold")))
-    predictions = predict(score_documents(model, held, ["label", "doc_id"]), ["fold", "label", "doc_id"]).cache()
+    held = _held_out_terms(ranked, "fold", F.array(F.col("_fold")))
+    scores = score_terms(held, class_weights(model), ["label", "doc_id"], ["fold"])
+    predictions = predict(scores, ["fold", "label", "doc_id"]).cache()
     counts = predictions.groupBy("fold").agg(
         F.count(F.lit(1)).alias("n_docs"), F.count_if(F.col("predicted") == F.col("label")).alias("n_correct")
     )
@@ -282,6 +284,96 @@ def kfold_cross_validation(train: DataFrame, folds: int = 5) -> DataFrame:
     )
 
 
+def smoothing_trials(train: DataFrame, smoothings: Sequence[float], folds: int = 5) -> DataFrame:
+    """Every training document with non-empty text as the model without its
+    fold predicts it, once per smoothing: (path, label, doc_id, smoothing,
+    predicted, margin).
+
+    ``margin`` is the score of the predicted class minus that of the document's
+    own, or NULL if the model can't predict that one, because no document of it
+    outside the fold has a token. The folds are those of
+    :func:`kfold_cross_validation`. All smoothings share one count of the
+    training documents and one join.
+    """
+    ranked = _hash_ranked(train).withColumn("fold", ((F.col("k") - 1) % folds).cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))
+    model = _fit_tagged(ranked, "fold", others, strict=False)
+    weights = [class_weights(model.with_smoothing(s)).withColumn("smoothing", F.lit(float(s))) for s in smoothings]
+    doc = ["path", "label", "doc_id"]
+    scores = score_terms(
+        terms_of_texts(ranked, ["fold", *doc]), reduce(DataFrame.unionByName, weights), doc, ["fold"], ["smoothing", "candidate"]
+    )
+    best = F.min(F.struct((-F.col("log_score")).alias("neg"), F.col("candidate")))
+    own = F.max(F.when(F.col("candidate") == F.col("label"), F.col("log_score")))
+    return scores.groupBy("fold", *doc, "smoothing").agg(best.alias("_best"), own.alias("_own")).select(
+        *doc, "smoothing", F.col("_best.candidate").alias("predicted"), (-F.col("_best.neg") - F.col("_own")).alias("margin")
+    )
+
+
+def accuracy_by_coverage(margins: DataFrame) -> DataFrame:
+    """Accuracy over the surest 10%, 20%, ... 100% of predictions.
+
+    ``margins`` has label, doc_id, predicted and margin, as from
+    :func:`prediction_margins`; rows without a margin are left out.
+    """
+    ranked = margins.where(F.col("margin").isNotNull()).select(
+        (-F.round("margin", 6)).alias("_order"), "label", "doc_id", "predicted"
+    )
+    placed = with_global_position(ranked, ["_order", "label", "doc_id"], "pos")
+    n = placed.count()
+    tenth = F.floor((F.col("pos") - 1) * 10 / F.lit(n)).cast("int")
+    tenths = placed.groupBy(tenth.alias("_tenth")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max("_order").alias("_last"),
+        F.count_if(F.col("predicted") == F.col("label")).alias("_correct"),
+    )
+    within = F.explode(F.sequence((F.col("_tenth") + 1) * 10, F.lit(100), F.lit(10)))
+    return tenths.select("*", within.alias("coverage_pct")).groupBy("coverage_pct").agg(
+        F.sum("_n").alias("n_kept"),
+        # 0.0 rather than -0.0 for a tie.
+        (F.lit(0.0) - F.max("_last")).alias("min_margin"),
+        F.sum("_correct").alias("n_correct"),
+        (F.sum("_correct") / F.sum("_n")).alias("accuracy"),
+    )
+
+
+def misleading_tokens(model: NaiveBayesModel, docs: DataFrame, k: int = 10) -> DataFrame:
+    """For each wrongly predicted document of a class that the model knows, the
+    ``k`` tokens that spoke most for the predicted class and against its own.
+
+    ``pull`` is what all uses of a token add to the gap between both classes'
+    scores; only tokens with a positive pull are listed.
+    """
+    doc = ["label", "doc_id"]
+    terms = terms_of_texts(docs, doc)
+    classes = model.class_scoring_table().select("candidate", "log_denom")
+    classes = small_table(classes)
+    wrong = (
+        predict(score_terms(terms, class_weights(model), doc), doc)
+        .where(F.col("predicted") != F.col("label"))
+        .join(classes.toDF("label", "_own_denom"), "label")
+        .join(classes.toDF("predicted", "_denom"), "predicted")
+    )
+    counts = model.token_counts
+    used = (
+        terms.where(is_token(F.col("term")))
+        .join(wrong, doc)
+        .join(counts.select(F.col("label").alias("predicted"), F.col("token").alias("term"), F.col("n").alias("_n")), ["predicted", "term"], "left")
+        .join(counts.select("label", F.col("token").alias("term"), F.col("n").alias("_own_n")), ["label", "term"], "left")
+    )
+    smoothing = F.lit(float(model.smoothing))
+    log_p = lambda n, denom: F.log(F.coalesce(F.col(n), F.lit(0)) + smoothing) - F.col(denom)
+    pull = F.round(F.col("tf") * (log_p("_n", "_denom") - log_p("_own_n", "_own_denom")), 6)
+    order = Window.partitionBy(*doc).orderBy(F.col("pull").desc(), "token")
+    return (
+        used.select(*doc, "predicted", F.col("term").alias("token"), "tf", pull.alias("pull"))
+        .where(F.col("pull") > 0)
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select(*doc, "predicted", "rank", "token", "tf", "pull")
+    )
+
+
 def learning_curve(train: DataFrame, train_pcts: Sequence[int]) -> DataFrame:
     """Held-out accuracy per training share. For share ``p`` a document with
     number ``k`` in a class of ``n`` trains when ``(k − 1)·100 < p·n``, that
@@ -306,8 +398,9 @@ def learning_curve(train: DataFrame, train_pcts: Sequence[int]) -> DataFrame:
     # A small share may hold only empty documents of a class; that class
     # then cannot be scored at that share and is left out of its candidates.
     model = _fit_tagged(tagged, "train_pct", trains, strict=False)
-    held = _held_out(tagged, "train_pct", tests)
-    predictions = predict(score_documents(model, held, ["label", "doc_id"]), ["train_pct", "label", "doc_id"])
+    held = _held_out_terms(tagged, "train_pct", tests)
+    scores = score_terms(held, class_weights(model), ["label", "doc_id"], ["train_pct"])
+    predictions = predict(scores, ["train_pct", "label", "doc_id"])
     n_train = tagged.select(F.explode(trains).alias("train_pct")).groupBy("train_pct").agg(
         F.count(F.lit(1)).alias("n_train")
     )

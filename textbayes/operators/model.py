@@ -18,7 +18,7 @@ that cross-validation fits all folds in a single job.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -34,19 +34,26 @@ class EmptyClassError(ValueError):
 @dataclass(frozen=True)
 class NaiveBayesModel:
     """``doc_counts`` (keys, label, n_docs) and ``token_counts`` (keys, label,
-    token, n) are the whole model; everything else derives from them."""
+    token, n) are the whole model; everything else derives from them.
+    ``smoothing`` is what each count is raised by, 1 unless tuned."""
 
     doc_counts: DataFrame
     token_counts: DataFrame
     keys: tuple[str, ...] = field(default=())
     vocabulary: str = "class"
+    smoothing: float = 1.0
 
     def __post_init__(self) -> None:
         if self.vocabulary not in ("class", "global"):
             raise ValueError("vocabulary must be 'class' or 'global'")
+        if not self.smoothing > 0:
+            raise ValueError("smoothing must be above 0")
 
     def with_vocabulary(self, vocabulary: str) -> NaiveBayesModel:
-        return NaiveBayesModel(self.doc_counts, self.token_counts, self.keys, vocabulary)
+        return replace(self, vocabulary=vocabulary)
+
+    def with_smoothing(self, smoothing: float) -> NaiveBayesModel:
+        return replace(self, smoothing=smoothing)
 
     def materialize(self) -> NaiveBayesModel:
         """The same model with both count tables persisted (memory, spilling
@@ -58,7 +65,7 @@ class NaiveBayesModel:
         """
         doc_counts = self.doc_counts.persist(StorageLevel.MEMORY_AND_DISK)
         token_counts = self.token_counts.persist(StorageLevel.MEMORY_AND_DISK)
-        model = NaiveBayesModel(doc_counts, token_counts, self.keys, self.vocabulary)
+        model = replace(self, doc_counts=doc_counts, token_counts=token_counts)
         classes = model._class_table().persist(StorageLevel.MEMORY_AND_DISK)
         classes.count()
         object.__setattr__(model, "_classes", classes)
@@ -99,24 +106,24 @@ class NaiveBayesModel:
             "label",
             "n_tokens",
             "n_distinct",
-            (F.col("n_tokens") + extra).cast("long").alias("denom"),
+            (F.col("n_tokens") + (extra if self.smoothing == 1 else extra * self.smoothing)).alias("denom"),
         )
 
     def unseen_likelihoods(self) -> DataFrame:
-        """(keys, label, p_unseen = 1 / denom)."""
+        """(keys, label, p_unseen = smoothing / denom)."""
         return self.class_totals().select(
-            *self.keys, "label", (F.lit(1.0) / F.col("denom")).alias("p_unseen")
+            *self.keys, "label", (F.lit(float(self.smoothing)) / F.col("denom")).alias("p_unseen")
         )
 
     def token_likelihoods(self) -> DataFrame:
-        """(keys, label, token, p = (n + 1) / denom) for every seen pair.
+        """(keys, label, token, p = (n + smoothing) / denom) for every seen pair.
 
         The class side of the join has one row per class and is broadcast.
         """
         k = list(self.keys)
         totals = broadcast_if_small(self.class_totals().select(*k, "label", "denom"))
         return self.token_counts.join(totals, [*k, "label"]).select(
-            *k, "label", "token", ((F.col("n") + 1) / F.col("denom")).alias("p")
+            *k, "label", "token", ((F.col("n") + F.lit(float(self.smoothing))) / F.col("denom")).alias("p")
         )
 
     def classes(self) -> DataFrame:
@@ -146,7 +153,7 @@ class NaiveBayesModel:
                 "n_tokens",
                 "n_distinct",
                 "denom",
-                (F.lit(1.0) / F.col("denom")).alias("p_unseen"),
+                (F.lit(float(self.smoothing)) / F.col("denom")).alias("p_unseen"),
             )
         )
 

@@ -10,22 +10,26 @@ and a sparse part over the tokens ``c`` has seen:
 
     ln prior_c − len(d) · ln D_c + Σ over t seen in c of tf(d, t) · ln(n_ct + 1)
 
-Only the sparse part touches the token table, through an equi-join on the
-token after term frequencies are counted, so a hot token costs one row per
-document rather than one per occurrence.
+Both parts are a sum over terms of a document: its tokens with their
+frequencies, and one term of its own that stands for its length. The model
+lists, for each term, what one use of it adds to every class that knows it.
+So scoring is one equi-join on the term and one sum per document and class,
+and each text is read and tokenized once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textbayes.functions.joins import pair_with_classes
+from textbayes.functions.joins import broadcast_if_small, pair_with_classes
 from textbayes.functions.text import tokenize
 from textbayes.operators.model import NaiveBayesModel
 
+LENGTH_TERMS = 256
+
 
 def prepare_documents(docs: DataFrame, doc_keys: Sequence[str] = ("label", "doc_id")) -> DataFrame:
     """One record per document with all its token occurrences, sorted.
@@ -65,48 +69,63 @@ def candidate_classes(
     )
 
 
-def _document_terms(rows: DataFrame, keys: list[str], doc_keys: list[str], tokens) -> tuple[DataFrame, DataFrame]:
-    """(lengths, term frequencies) in one pass over the token arrays.
+def document_terms(docs: DataFrame, doc_keys: Sequence[str], tokens: Column) -> DataFrame:
+    """(doc_keys, term, tf) of every document.
 
-    Each row contributes its tokens plus one NULL token that carries its
-    length; a single aggregate on (document, token) then yields both the
-    term frequencies and, on the NULL rows, the pooled document lengths, so
-    the texts are tokenized once.
+    ``tokens`` is the array of a row's tokens; rows that share a document key
+    are pooled. One more term per document, a length term, has the number of
+    its tokens as ``tf``, so a document without tokens has a row as well.
+    Length terms start with a space, which no token holds. There are
+    ``LENGTH_TERMS`` of them, dealt out by document key, so that a join on the
+    term doesn't bring all documents together.
     """
-    marker = F.array(F.lit(None).cast("string"))
-    occurrences = rows.select(*keys, *doc_keys, tokens.alias("_tokens")).select(
-        *keys,
+    number = F.pmod(F.xxhash64(*doc_keys), F.lit(LENGTH_TERMS))
+    rows = docs.select(*doc_keys, tokens.alias("_tokens")).select(
         *doc_keys,
         F.size("_tokens").alias("_n"),
-        F.explode(F.concat(marker, F.col("_tokens"))).alias("token"),
-    )
-    terms = occurrences.groupBy(*keys, *doc_keys, "token").agg(
-        F.count("token").alias("tf"),
-        F.sum(F.when(F.col("token").isNull(), F.col("_n"))).alias("_len"),
+        F.explode(F.concat(F.array(F.concat(F.lit(" "), number)), "_tokens")).alias("term"),
     )
-    lengths = terms.where(F.col("token").isNull()).select(*keys, *doc_keys, "_len")
-    tf = terms.where(F.col("token").isNotNull()).select(*keys, *doc_keys, "token", "tf")
-    return lengths, tf
+    uses = F.when(is_token(F.col("term")), 1).otherwise(F.col("_n"))
+    return rows.groupBy(*doc_keys, "term").agg(F.sum(uses).alias("tf"))
 
 
-def _term_frequencies(prepared: DataFrame, keys: list[str], doc_keys: list[str]) -> DataFrame:
-    return _document_terms(prepared, keys, doc_keys, F.col("tokens"))[1]
+def is_token(term: Column) -> Column:
+    """Whether a term is a token rather than a document's length."""
+    return ~term.startswith(" ")
 
 
-def terms_of_arrays(prepared: DataFrame, keys: Sequence[str], doc_keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(lengths, term frequencies) of documents given as token arrays."""
-    return _document_terms(prepared, list(keys), list(doc_keys), F.col("tokens"))
+def terms_of_texts(docs: DataFrame, doc_keys: Sequence[str]) -> DataFrame:
+    """:func:`document_terms` of all documents whose ``text`` is not empty."""
+    return document_terms(docs.where(F.col("text") != ""), doc_keys, tokenize(F.col("text")))
 
 
-def terms_of_texts(docs: DataFrame, keys: Sequence[str], doc_keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """(lengths, term frequencies) straight from texts.
+def class_weights(model: NaiveBayesModel) -> DataFrame:
+    """(keys, term, candidate, per_use, once): what a term adds to the score of
+    a class, for each use and once per document.
 
-    Documents with empty text are left out; rows sharing a document key are
-    pooled. Term frequencies are combined map-side, so token occurrences
-    are never gathered into per-document arrays.
+    A class that can't be predicted, for want of documents or tokens, has no rows.
     """
-    texts = docs.where(F.col("text") != "")
-    return _document_terms(texts, list(keys), list(doc_keys), tokenize(F.col("text")))
+    k = list(model.keys)
+    alpha = F.lit(float(model.smoothing))
+    classes = model.class_scoring_table()
+    # Saved counts may name classes without documents, which have no prior.
+    known = broadcast_if_small(classes.select(*k, F.col("candidate").alias("label")))
+    seen = model.token_counts.join(known, [*k, "label"], "left_semi").select(
+        *k,
+        F.col("token").alias("term"),
+        F.col("label").alias("candidate"),
+        F.log1p(F.col("n") / alpha).alias("per_use"),
+        F.lit(0.0).alias("once"),
+    )
+    number = F.explode(F.sequence(F.lit(0), F.lit(LENGTH_TERMS - 1)))
+    lengths = classes.select("*", number.alias("_number")).select(
+        *k,
+        F.concat(F.lit(" "), F.col("_number")).alias("term"),
+        "candidate",
+        (F.log(alpha) - F.col("log_denom")).alias("per_use"),
+        F.col("log_prior").alias("once"),
+    )
+    return seen.unionByName(lengths)
 
 
 def token_scores(
@@ -121,8 +140,8 @@ def token_scores(
     k = list(model.keys)
     dk = list(doc_keys)
     classes = model.class_scoring_table().select(*k, "candidate", "log_denom")
-    tf = _term_frequencies(prepared, k, dk)
-    pairs = pair_with_classes(tf, classes, k)
+    terms = document_terms(prepared, [*k, *dk], F.col("tokens")).where(is_token(F.col("term")))
+    pairs = pair_with_classes(terms.withColumnRenamed("term", "token"), classes, k)
     seen = model.token_counts.select(
         *k, F.col("label").alias("candidate"), "token", F.log1p(F.col("n").cast("double")).alias("_w")
     )
@@ -144,43 +163,43 @@ def score_documents(
     ``prepared`` holds one row per document with a ``tokens`` array (and the
     model key columns when the model has keys).
     """
-    lengths, tf = terms_of_arrays(prepared, model.keys, doc_keys)
-    return score_terms(model, lengths, tf, doc_keys)
+    terms = document_terms(prepared, [*model.keys, *doc_keys], F.col("tokens"))
+    return score_terms(terms, class_weights(model), doc_keys, model.keys)
 
 
 def score_texts(model: NaiveBayesModel, docs: DataFrame, doc_keys: Sequence[str]) -> DataFrame:
     """As :func:`score_documents` for documents given as ``text``."""
-    lengths, tf = terms_of_texts(docs, model.keys, doc_keys)
-    return score_terms(model, lengths, tf, doc_keys)
+    terms = terms_of_texts(docs, [*model.keys, *doc_keys])
+    return score_terms(terms, class_weights(model), doc_keys, model.keys)
 
 
 def score_terms(
-    model: NaiveBayesModel, lengths: DataFrame, tf: DataFrame, doc_keys: Sequence[str]
+    terms: DataFrame,
+    weights: DataFrame,
+    doc_keys: Sequence[str],
+    keys: Sequence[str] = (),
+    candidate: Sequence[str] = ("candidate",),
 ) -> DataFrame:
-    """Scores from document lengths (keys, doc_keys, _len) and term
-    frequencies (keys, doc_keys, token, tf).
+    """(keys, doc_keys, candidate, log_score) from :func:`document_terms` and
+    :func:`class_weights`.
 
-    The dense and sparse parts are brought together by one exchange on the
-    document key; the per-class sums, and a following :func:`predict` or
-    :func:`prediction_margins` on the same key, then need no other shuffle.
+    ``keys`` are columns of both sides that say which model a document meets.
+    To score every document with several models at once, leave them out and
+    name the column that tells the models apart in ``candidate``.
+
+    The model has one row for each term, with a list as long as there are
+    candidates, so the shuffle to the documents moves one row for each of
+    their terms. A following :func:`predict` on the same key needs no other.
     """
-    k = list(model.keys)
-    dk = list(doc_keys)
-    classes = model.class_scoring_table()
-    dense = pair_with_classes(lengths, classes, k).select(
-        *k, *dk, "candidate", (F.col("log_prior") - F.col("_len") * F.col("log_denom")).alias("_part")
-    )
-    seen = model.token_counts.select(
-        *k, F.col("label").alias("candidate"), "token", F.log1p(F.col("n").cast("double")).alias("_w")
-    )
-    sparse = tf.join(seen, [*k, "token"]).select(
-        *k, *dk, "candidate", (F.col("tf") * F.col("_w")).alias("_part")
-    )
+    key = [*keys, *doc_keys]
+    by_term = weights.groupBy(*keys, "term").agg(F.collect_list(F.struct(*candidate, "per_use", "once")).alias("_classes"))
     return (
-        dense.unionByName(sparse)
-        .repartition(*[F.col(c) for c in k + dk])
-        .groupBy(*k, *dk, "candidate")
-        .agg(F.sum("_part").alias("log_score"))
+        terms.join(by_term, [*keys, "term"])
+        .select(*key, "tf", "_classes")
+        .repartition(*key)
+        .select(*key, "tf", F.inline("_classes"))
+        .groupBy(*key, *candidate)
+        .agg(F.sum(F.col("tf") * F.col("per_use") + F.col("once")).alias("log_score"))
     )
 
 

@@ -190,9 +190,17 @@ def class_posteriors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_vocabulary_modes(spark: SparkSession, folder: str) -> DataFrame:
-    per_class = _predictions(spark, folder, "class").withColumnRenamed("predicted", "p_class")
-    global_ = _predictions(spark, folder, "global").withColumnRenamed("predicted", "p_global")
-    both = per_class.select(*DOC, "p_class").join(global_.select(*DOC, "p_global"), DOC)
+    """Per true class, test documents right under each kind of smoothing. The
+    documents are read once and meet both models in one join."""
+    model = corpus_model(spark, folder)
+    weights = [
+        scoring.class_weights(model.with_vocabulary(v)).withColumn("vocabulary", F.lit(v)) for v in ("class", "global")
+    ]
+    terms = scoring.terms_of_texts(test_documents(spark, folder), DOC)
+    scores = scoring.score_terms(terms, weights[0].unionByName(weights[1]), DOC, candidate=["vocabulary", "candidate"])
+    predicted = scoring.predict(scores, [*DOC, "vocabulary"])
+    under = lambda v: F.max(F.when(F.col("vocabulary") == v, F.col("predicted")))
+    both = predicted.groupBy(*DOC).agg(under("class").alias("p_class"), under("global").alias("p_global"))
     return both.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.count_if(F.col("p_class") == F.col("label")).alias("correct_per_class"),
