@@ -4,12 +4,14 @@ sizes or restarts, and must equal the batch answer."""
 import os
 import random
 import tempfile
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+import brute
 from textbayes.operators import feed
 from textbayes.plans import corpus_queries, feed_queries
 from textbayes.plans.corpus import corpus_model, table
@@ -108,6 +110,20 @@ def test_corpus_stream_counts_each_file_once(spark, small_folder):
     docs = {r["label"]: r["n_docs"] for r in model.doc_counts.collect()}
     assert docs == {r["label"]: r["n_docs"] for r in corpus_queries.count_class_documents(spark, small_folder).collect()}
 
+    # Growth by day, recounted from all files up to each day.
+    day_of = {r["path"]: r["modification_time"].date() for r in brute.rows(small_folder, "corpus_files")}
+    got = {(r["day"], r["label"]): tuple(r[2:]) for r in corpus_stream.growth_by_day(spark, state).collect()}
+    train, want = brute.training(small_folder), {}
+    n_docs, uses = Counter(), defaultdict(Counter)
+    for day in sorted({day_of[d["path"]] for d in train}):
+        new_docs, new_uses = brute.counts([d for d in train if day_of[d["path"]] == day])
+        n_docs += new_docs
+        for label, seen in new_uses.items():
+            uses[label].update(seen)
+        for label, n in n_docs.items():
+            want[day, label] = (n, pytest.approx(n / sum(n_docs.values())), sum(uses[label].values()), len(uses[label]))
+    assert got == want
+
 
 def test_event_time_hourly_volume_emits_closed_windows_once(spark, small_folder):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -25,7 +25,6 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +35,7 @@ from textbayes.operators.model import NaiveBayesModel
 from textbayes.operators.scoring import predict, prepare_documents, score_documents
 from textbayes.operators.selection import select_training_classes
 from textbayes.sources.corpus import read_documents
+from textbayes.sources.files import saved_table
 from textbayes.sources.saved_outputs import (
     parse_doc_count,
     parse_prediction,
@@ -103,9 +103,8 @@ class ClassifierRun:
         return dict(self._known)
 
     def _read_log(self) -> tuple[dict[str, tuple[str, str]], int]:
-        try:
-            log = self.spark.read.parquet(self._log_path)
-        except AnalysisException:
+        log = saved_table(self.spark, self._log_path)
+        if log is None:
             return {}, 0
         rows = log.groupBy("stage").agg(F.max(F.struct("seq", "attempt", "signature")).alias("c")).collect()
         known = {r["stage"]: (r["c"]["attempt"], r["c"]["signature"]) for r in rows}
@@ -173,17 +172,12 @@ class ClassifierRun:
             prepared = prepare_documents(docs).withColumn(
                 "joined", F.array_join("tokens", " ")
             )
-            write_tsv(prepared, ["label", "doc_id", "joined"], path, sort_by=["label", "doc_id"])
+            write_tsv(prepared, ["label", "doc_id", "joined"], path)
         elif stage == "prediction":
             model = NaiveBayesModel(self.saved_doc_counts(), self.saved_token_counts()).materialize().check()
             scores = score_documents(model, self.saved_prepared(), ["label", "doc_id"])
             predictions = predict(scores, ["label", "doc_id"])
-            write_tsv(
-                predictions,
-                ["label", "doc_id", "predicted", "log_score"],
-                path,
-                sort_by=["label", "doc_id"],
-            )
+            write_tsv(predictions, ["label", "doc_id", "predicted", "log_score"], path)
             model.release()
         elif stage == "evaluation":
             report = evaluation_report(self.saved_predictions())
@@ -228,5 +222,8 @@ class ClassifierRun:
 
 
 def _parsed(spark: SparkSession, path: str, parser) -> DataFrame:
-    lines = spread(read_text_folder(spark, path))
-    return lines.select(parser(F.col("line")).alias("_r")).where(F.col("_r").isNotNull()).select("_r.*")
+    """The run's own lines. One that can't be read means a damaged output and
+    fails the job, as leaving it out would change the results."""
+    line = F.col("line")
+    damaged = F.raise_error(F.concat(F.lit(f"damaged line in {path}: "), line))
+    return spread(read_text_folder(spark, path)).select(F.coalesce(parser(line), damaged).alias("_r")).select("_r.*")

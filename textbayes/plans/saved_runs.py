@@ -107,9 +107,13 @@ def predict_runs(saved: DataFrame) -> DataFrame:
 def predict_saved_run(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions per run, written as label⇥doc_id⇥predicted⇥score lines in
     one folder per run, and returned as read back from them. Without a
-    complete run there are none."""
-    predictions = predict_runs(_saved(spark, folder))
-    path = new_output_dir(spark, "predict_saved_run")
+    complete run there are none. Saved lines that can't be read are put into
+    a quarantine table beside the predictions."""
+    saved = _saved(spark, folder)
+    predictions = predict_runs(saved)
+    out_dir = new_output_dir(spark, "predict_saved_run")
+    so.validate_saved_outputs(saved).write.parquet(f"{out_dir}/quarantine")
+    path = f"{out_dir}/predictions"
     lines = tsv_line(predictions, ["run", "label", "doc_id", "predicted", "log_score"])
     out = lines.select(
         F.split(F.col("line"), "\t", 2).getItem(0).alias("run"),

@@ -12,11 +12,12 @@ counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textbayes.functions.text import tokenize
+from textbayes.operators.feed import utc_day
 from textbayes.operators.model import NaiveBayesModel
 from textbayes.operators.selection import select_training_classes
 from textbayes.sources.corpus import DEFAULT_ROOT, read_documents
@@ -101,17 +102,51 @@ def start_corpus_stream(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def current_model(spark: SparkSession, state: CorpusState) -> NaiveBayesModel:
-    """Document and token counts over the latest version of every file."""
+def _current_files(spark: SparkSession, state: CorpusState) -> tuple[DataFrame, DataFrame]:
+    """(files, tokens): the latest version of every file and its token counts."""
     files = state.files.read(spark).select("path", "modification_time", "label").distinct()
     latest = files.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
-    current = files.join(latest, ["path", "modification_time"])
     tokens = (
         state.tokens.read(spark)
         .select("path", "modification_time", "label", "token", "n")
         .distinct()
         .join(latest, ["path", "modification_time"], "left_semi")
     )
-    doc_counts = current.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
+    return files.join(latest, ["path", "modification_time"]), tokens
+
+
+def current_model(spark: SparkSession, state: CorpusState) -> NaiveBayesModel:
+    """Document and token counts over the latest version of every file."""
+    files, tokens = _current_files(spark, state)
+    doc_counts = files.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
     token_counts = tokens.groupBy("label", "token").agg(F.sum("n").cast("long").alias("n"))
     return NaiveBayesModel(doc_counts, token_counts)
+
+
+def growth_by_day(spark: SparkSession, state: CorpusState) -> DataFrame:
+    """(day, label, n_docs, prior, n_tokens, n_distinct) over all files up to
+    and including each day (UTC date of the modification time)
+    on which some file appeared.
+
+    A file that arrives late counts from its own day on.
+    """
+    files, tokens = _current_files(spark, state)
+    day = utc_day(F.col("modification_time")).alias("day")
+    zero = F.lit(0).cast("long")
+    new_docs = files.groupBy(day, "label").agg(F.count(F.lit(1)).alias("n_docs"))
+    # A token is new to its class on the first day that has it.
+    used = tokens.groupBy("label", "token", day).agg(F.sum("n").alias("n"))
+    first = used.groupBy("label", "token").agg(F.min("day").alias("day"))
+    changes = (
+        new_docs.select("day", "label", "n_docs", zero.alias("n_tokens"), zero.alias("n_distinct"))
+        .unionByName(used.groupBy("day", "label").agg(F.sum("n").alias("n_tokens"), zero.alias("n_docs"), zero.alias("n_distinct")))
+        .unionByName(first.groupBy("day", "label").agg(F.count(F.lit(1)).alias("n_distinct"), zero.alias("n_docs"), zero.alias("n_tokens")))
+        .groupBy("day", "label")
+        .agg(*[F.sum(c).alias(c) for c in ("n_docs", "n_tokens", "n_distinct")])
+    )
+    # One row per class and day is left: each day's change counts on that day and all later ones.
+    days = F.array_sort(F.collect_set("day").over(Window.partitionBy()))
+    later = changes.withColumn("_days", days).withColumn("day", F.explode(F.filter("_days", lambda d: d >= F.col("day"))))
+    totals = later.groupBy("day", "label").agg(*[F.sum(c).alias(c) for c in ("n_docs", "n_tokens", "n_distinct")])
+    prior = F.col("n_docs") / F.sum("n_docs").over(Window.partitionBy("day"))
+    return totals.select("day", "label", "n_docs", prior.alias("prior"), "n_tokens", "n_distinct")
