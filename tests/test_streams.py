@@ -5,6 +5,7 @@ import os
 import random
 import tempfile
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ import brute
 from textbayes.operators import feed
 from textbayes.plans import corpus_queries, feed_queries
 from textbayes.plans.corpus import corpus_model, table
-from textbayes.streaming import corpus_stream, feed_stream
+from textbayes.streaming import corpus_stream, feed_stream, volume_stream
 
 
 def _split_into_files(src: str, parts: int, seed: int) -> list[pa.Table]:
@@ -66,7 +67,7 @@ def test_feed_stream_survives_restart_and_reordering(spark, small_folder, feed_m
         assert got[k][2] == pytest.approx(s, rel=1e-12)
 
     volume = {(r["feed"], r["window_start"]): (r["n_deliveries"], r["n_documents"])
-              for r in feed_stream.hourly_volume(spark, state).collect()}
+              for r in feed.hourly_volume(state.deliveries.read(spark)).collect()}
     distinct = feed.deduplicate_deliveries(deliveries).withColumn("w", F.window("sent_at", "1 hour").start)
     expected = {(r["feed"], r["w"]): (r["a"], r["b"]) for r in distinct.groupBy("feed", "w").agg(
         F.count_distinct("delivery_id").alias("a"), F.count_distinct("doc_key").alias("b")).collect()}
@@ -86,7 +87,7 @@ def test_replayed_batch_is_not_counted_twice(spark, small_folder, feed_model):
     assert state.predictions.read(spark).count() == 2 * once
     current = feed_stream.current_predictions(spark, state)
     assert current.count() == current.select("doc_key").distinct().count()
-    hourly = feed_stream.hourly_volume(spark, state).agg(F.sum("n_deliveries")).first()[0]
+    hourly = feed.hourly_volume(state.deliveries.read(spark)).agg(F.sum("n_deliveries")).first()[0]
     assert hourly == feed.deduplicate_deliveries(batch).count()
 
 
@@ -125,29 +126,50 @@ def test_corpus_stream_counts_each_file_once(spark, small_folder):
     assert got == want
 
 
-def test_event_time_hourly_volume_emits_closed_windows_once(spark, small_folder):
+def test_hourly_volume_emits_closes_and_corrects_windows(spark, small_folder):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source = os.path.join(work, "source")
     os.makedirs(source)
-    # Files arrive in received_at order: rows are late by at most the feed's
-    # few days, within the watermark's lateness.
-    t = pq.read_table(f"{small_folder}/incoming_docs.parquet").sort_by("received_at")
-    size = -(-t.num_rows // 4)
-    pieces = [t.slice(i * size, size) for i in range(4)]
-    _write(pieces[:2], source, 0)
-    out = os.path.join(work, "out")
-    feed_stream.start_hourly_volume_stream(spark, source, out, max_files_per_trigger=1).awaitTermination()
-    _write(pieces[2:], source, 2)
-    feed_stream.start_hourly_volume_stream(spark, source, out, max_files_per_trigger=1).awaitTermination()
-    emitted = spark.read.parquet(os.path.join(out, "windows")).collect()
-    keys = [(r["feed"], r["window_start"]) for r in emitted]
-    assert len(keys) == len(set(keys)) and keys
-    deliveries = table(spark, small_folder, "incoming_docs")
-    distinct = feed.deduplicate_deliveries(deliveries).withColumn("w", F.window("sent_at", "1 hour").start)
-    expected = {(r["feed"], r["w"]): (r["a"], r["b"]) for r in distinct.groupBy("feed", "w").agg(
-        F.count_distinct("delivery_id").alias("a"), F.count_distinct("doc_key").alias("b")).collect()}
-    for r in emitted:
-        assert expected[(r["feed"], r["window_start"])] == (r["n_deliveries"], r["n_documents"])
+    # In order of sending, but for a tenth of the rows, which come last.
+    rows = sorted(brute.rows(small_folder, "incoming_docs"), key=lambda r: r["sent_at"])
+    late, prompt = rows[::10], [r for i, r in enumerate(rows) if i % 10]
+    half = len(prompt) // 2
+    schema = pq.read_schema(f"{small_folder}/incoming_docs.parquet")
+
+    def volume(seen):
+        ids, keys = defaultdict(set), defaultdict(set)
+        for r in seen:
+            window = (r["feed"], r["sent_at"].replace(minute=0, second=0, microsecond=0, tzinfo=None))
+            ids[window].add(r["delivery_id"])
+            keys[window].add(r["doc_key"])
+        return {w: (len(ids[w]), len(keys[w])) for w in ids}
+
+    def emitted():
+        state = volume_stream.VolumeState(os.path.join(work, "state"))
+        found = volume_stream.emitted_windows(spark, state)
+        start = F.date_format("window_start", "yyyy-MM-dd HH").alias("start")
+        return {(r["feed"], datetime.strptime(r["start"], "%Y-%m-%d %H")): (r["n_deliveries"], r["n_documents"])
+                for r in found.select("feed", start, "n_deliveries", "n_documents").collect()}
+
+    def closed(seen):
+        newest = max(r["sent_at"] for r in seen).replace(tzinfo=None)
+        return {w: n for w, n in volume(seen).items() if newest - w[1] > timedelta(days=3, hours=1)}
+
+    seen = []
+    for i, piece in enumerate([prompt[:half], prompt[half:], late]):
+        _write([pa.Table.from_pylist(piece, schema)], source, i)
+        # A new state object each time, as after a restart.
+        state = volume_stream.VolumeState(os.path.join(work, "state"))
+        volume_stream.start_volume_stream(spark, source, state).awaitTermination()
+        seen += piece
+        assert emitted() == closed(seen)
+    for _ in range(2):
+        volume_stream.emit_open_windows(spark, state)
+        assert emitted() == volume(rows)
+    # The input goes on after all, with copies only.
+    _write([pa.Table.from_pylist(rows[-50:], schema)], source, 3)
+    volume_stream.start_volume_stream(spark, source, state).awaitTermination()
+    assert emitted() == volume(rows)
 
 
 def test_corpus_stream_from_a_directory(spark):
@@ -194,9 +216,9 @@ def test_compaction_keeps_the_current_state(spark, small_folder, feed_model):
     _write(pieces[2:], source, 2)
     feed_stream.start_feed_stream(spark, source, state, feed_model, max_files_per_trigger=1).awaitTermination()
     compacted = {r["doc_key"]: (r["delivery_id"], r["predicted"]) for r in feed_stream.current_predictions(spark, state).collect()}
-    volume = {(r["feed"], r["window_start"]): r["n_deliveries"] for r in feed_stream.hourly_volume(spark, state).collect()}
+    volume = {(r["feed"], r["window_start"]): r["n_deliveries"] for r in feed.hourly_volume(state.deliveries.read(spark)).collect()}
 
     plain = feed_stream.FeedState(os.path.join(work, "plain"))
     feed_stream.start_feed_stream(spark, source, plain, feed_model).awaitTermination()
     assert compacted == {r["doc_key"]: (r["delivery_id"], r["predicted"]) for r in feed_stream.current_predictions(spark, plain).collect()}
-    assert volume == {(r["feed"], r["window_start"]): r["n_deliveries"] for r in feed_stream.hourly_volume(spark, plain).collect()}
+    assert volume == {(r["feed"], r["window_start"]): r["n_deliveries"] for r in feed.hourly_volume(plain.deliveries.read(spark)).collect()}

@@ -102,6 +102,17 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
 
 
+def hourly_volume(deliveries: DataFrame) -> DataFrame:
+    """Deliveries and documents per feed and hour of ``sent_at``, in UTC;
+    redelivered copies count once. The hour may be given as ``window_start``."""
+    if "window_start" not in deliveries.columns:
+        deliveries = deliveries.withColumn("window_start", F.window("sent_at", "1 hour").start)
+    return deliveries.groupBy("feed", "window_start").agg(
+        F.count_distinct("delivery_id").alias("n_deliveries"),
+        F.count_distinct("doc_key").alias("n_documents"),
+    )
+
+
 def late_arrivals(deliveries: DataFrame, late_after_s: int = 3600) -> DataFrame:
     """Per feed and UTC day of sent_at: deliveries, late ones (received more
     than ``late_after_s`` after sent_at), clock-skewed ones (received before
