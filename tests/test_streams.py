@@ -126,6 +126,39 @@ def test_corpus_stream_counts_each_file_once(spark, small_folder):
     assert got == want
 
 
+def test_revised_files_replace_their_counts(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    catalog = spark.createDataFrame([("A", True), ("B", True)], "label string, selected boolean")
+    # Made-up files: revised within a batch and by later ones, the old version late or sent again.
+    batches = [
+        [("A/1", 1, "x y"), ("A/1", 2, "x x"), ("B/2", 5, "y")],
+        [("A/1", 3, "z"), ("B/2", 4, "old"), ("B/3", 1, "")],
+        [("A/1", 2, "x x"), ("A/1", 3, "z"), ("B/3", 2, "z z")],
+    ]
+    schema = pa.schema([("path", pa.string()), ("modification_time", pa.timestamp("us", "UTC")),
+                        ("length", pa.int64()), ("content", pa.binary())])
+    state, latest = corpus_stream.CorpusState(os.path.join(work, "state")), {}
+    for i, files in enumerate(batches):
+        rows = [{"path": f"/corpus/train/{p}", "modification_time": datetime(2024, 1, day), "length": len(text),
+                 "content": text.encode()} for p, day, text in files]
+        _write([pa.Table.from_pylist(rows, schema)], source, i)
+        corpus_stream.start_corpus_stream(spark, source, catalog, state).awaitTermination()
+        for p, day, text in files:
+            latest[p] = max(latest.get(p, (0, "")), (day, text))
+        want_docs, want = brute.counts([{"label": p[0], "text": text} for p, (_, text) in latest.items()])
+        for replayed in (False, True):
+            if replayed:
+                # The batch is logged again, as after a stop before its end, and compacted.
+                corpus_stream._log_count_changes(spark, state, i)
+                state.compact(spark)
+            model = corpus_stream.current_model(spark, state)
+            assert {r["label"]: r["n_docs"] for r in model.doc_counts.collect()} == want_docs
+            got = {(r["label"], r["token"]): r["n"] for r in model.token_counts.collect()}
+            assert got == {(c, t): n for c, seen in want.items() for t, n in seen.items()}
+
+
 def test_hourly_volume_emits_closes_and_corrects_windows(spark, small_folder):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source = os.path.join(work, "source")

@@ -117,11 +117,11 @@ def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_interrupted_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Resumes a run whose first two stages were run separately earlier:
-    only the stages after them are computed."""
-    run = _run(spark, folder, "resume_interrupted_run")
-    run.run(stop_after="word_count")
-    return run.run()
+    """A run that stopped after two stages, finished by a new one in the same
+    folder, which learns from the commit log what is left to do."""
+    stopped = _run(spark, folder, "resume_interrupted_run")
+    stopped.run(stop_after="word_count")
+    return ClassifierRun(spark, stopped.out, stopped.inputs).run()
 
 
 # -- the model ----------------------------------------------------------------

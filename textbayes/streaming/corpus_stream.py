@@ -4,10 +4,10 @@ Files arrive as a stream of file-listing rows (path, modification_time,
 length, content), as Spark's ``binaryFile`` source or a harvested file table
 yields them. Each micro-batch keeps the training files of selected classes,
 counts their tokens per file and appends the per-file counts to a change log
-together with the file's path and modification time. Old files are never
-recounted: the current counts sum, per class and token, the counts of the
-latest version of every path, so a replayed batch or a file seen twice
-counts once.
+together with the file's path and modification time. It also logs by how much
+it changes the counts of each class: a new file adds to them, and a later
+version of a known path takes the counts of the earlier one back. The current
+model is the sum of those changes, so old files are never added up again.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 class CorpusState:
-    """Change logs of seen training files and their per-file token counts."""
+    """Change logs of seen training files, their token counts, and the changes
+    of each class's counts. A change without a token is one of documents."""
 
     def __init__(self, state_dir: str):
         self.dir = state_dir.rstrip("/")
@@ -38,14 +39,48 @@ class CorpusState:
             f"{self.dir}/tokens",
             "path string, modification_time timestamp, label string, token string, n bigint",
         )
+        self.counts = ChangeLog(f"{self.dir}/counts", "label string, token string, n bigint")
 
     def checkpoint(self) -> str:
         return f"{self.dir}/_checkpoints/corpus"
 
     def compact(self, spark: SparkSession) -> None:
-        """Folds both logs into snapshots of their distinct rows."""
-        self.files.compact(spark, lambda log: log.distinct())
-        self.tokens.compact(spark, lambda log: log.distinct())
+        """Folds the logs into snapshots: distinct files and token counts, and
+        one sum for each class and token."""
+        first = F.min("batch_id").alias("batch_id")
+        self.files.compact(spark, lambda log: log.groupBy("path", "modification_time", "label").agg(first))
+        self.tokens.compact(spark, lambda log: log.drop("batch_id").distinct())
+        self.counts.compact(spark, _summed)
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    """The sum of all changes per class and token. A batch has one change for
+    each, so a replayed batch only repeats rows."""
+    once = changes.select("batch_id", "label", "token", "n").distinct()
+    return once.groupBy("label", "token").agg(F.sum("n").cast("long").alias("n")).where(F.col("n") != 0)
+
+
+def _log_count_changes(spark: SparkSession, state: CorpusState, batch_id: int) -> None:
+    """Logs by how much a batch, whose files are logged, changes the counts of
+    each class. Counts of earlier batches are only read for revised files."""
+    version = ["path", "modification_time"]
+    new = state.files.batch(spark, batch_id).groupBy("path", "label").agg(F.max("modification_time").alias("_now"))
+    earlier = state.files.read(spark).where(F.col("batch_id") < batch_id).join(new.select("path"), "path", "left_semi")
+    known = earlier.groupBy("path").agg(F.max("modification_time").alias("_before"))
+    current = new.join(known, "path", "left").where("_before IS NULL OR _now > _before").persist()
+
+    def counts(column: str, tokens: DataFrame, sign: int) -> DataFrame:
+        files = current.where(F.col(column).isNotNull()).select("path", F.col(column).alias("modification_time"), "label")
+        used = tokens.select(*version, "token", "n").distinct().join(files, version)
+        documents = files.select("label", F.lit(None).cast("string").alias("token"), F.lit(sign).alias("n"))
+        return documents.unionByName(used.select("label", "token", (F.col("n") * sign).alias("n")))
+
+    changes = counts("_now", state.tokens.batch(spark, batch_id), 1)
+    if not current.where("_before IS NOT NULL").isEmpty():
+        changes = changes.unionByName(counts("_before", state.tokens.read(spark), -1))
+    total = changes.groupBy("label", "token").agg(F.sum("n").cast("long").alias("n"))
+    state.counts.append(total.where(F.col("n") != 0), batch_id)
+    current.unpersist()
 
 
 def start_corpus_stream(
@@ -82,6 +117,7 @@ def start_corpus_stream(
         )
         state.tokens.append(counts, batch_id)
         train.unpersist()
+        _log_count_changes(batch.sparkSession, state, batch_id)
 
     if source_format == "binaryFile":
         # New files of a directory tree, oldest first; each file once.
@@ -117,10 +153,10 @@ def _current_files(spark: SparkSession, state: CorpusState) -> tuple[DataFrame,
 
 def current_model(spark: SparkSession, state: CorpusState) -> NaiveBayesModel:
     """Document and token counts over the latest version of every file."""
-    files, tokens = _current_files(spark, state)
-    doc_counts = files.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
-    token_counts = tokens.groupBy("label", "token").agg(F.sum("n").cast("long").alias("n"))
-    return NaiveBayesModel(doc_counts, token_counts)
+    counts = _summed(state.counts.read(spark))
+    return NaiveBayesModel(
+        counts.where("token IS NULL").select("label", F.col("n").alias("n_docs")), counts.where("token IS NOT NULL")
+    )
 
 
 def growth_by_day(spark: SparkSession, state: CorpusState) -> DataFrame:
