@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from textbayes.llm.chat import canonical_turns, format_conversations, read_conversations
 from textbayes.llm.embedding_dedup import embedding_groups
-from textbayes.llm.licenses import file_licenses
+from textbayes.llm.licenses import file_licenses, license_texts
 from textbayes.llm.packing import Plan, pack_documents
 from textbayes.llm.token_files import read_tokens, token_checksums, unframed, framed, write_tokens
 from textbayes.llm.tokens import default_tokenizer
@@ -146,6 +146,41 @@ def test_licenses_of_files(spark):
     }
 
 
+def test_common_licenses_and_their_relatives(spark):
+    texts = dict(license_texts())
+    named = {name: text.replace("<year>", "2019").replace("<copyright holders>", "Ada Example and others") for name, text in texts.items()}
+    commented = "".join(f"# {line}\n" for line in named["BSD-3-Clause"].splitlines())
+    gnu = "This work is licensed under the GNU {} Public License, version {}."
+    header = """/*
+ * Copyright 2019 Ada Example
+ *
+ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ */
+int main() { return 0; }"""
+    files = [(name, text) for name, text in named.items()] + [
+        ("Apache-2.0", texts["Apache-2.0"][:600]),
+        ("GPL-3.0", texts["GPL-3.0"][:600]),
+        ("BSD-3-Clause", "import os\n\n" + commented + "\ndef run():\n    return os.getcwd()\n" * 200),
+        ("MIT", "// SPDX-License-Identifier: MIT\nint x;"),
+        ("GPL-2.0-only OR MIT", "/* SPDX-License-Identifier: GPL-2.0-only OR MIT */"),
+        ("GPL-2.0", gnu.format("General", 2)),
+        ("LGPL-3.0", gnu.format("Lesser General", 3)),
+        ("AGPL-3.0", gnu.format("Affero General", 3)),
+        ("GPL-2.0", header),
+        ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+        ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+        (None, "Licensed under the Apache License, Version 1.1."),
+        (None, "We talked about the license of the software and who may use it."),
+    ]
+    prose = [(None, f"plain words about {topic} and the weather of the day") for topic in ("rivers", "trains", "bread") * 100]
+    found = file_licenses(spark.createDataFrame(files + prose, "expected string, text string").selectExpr("expected", "'' AS path", "text")).collect()
+    assert len(found) == len(files + prose)
+    assert [(r["row"]["expected"], r["own_license"]) for r in found if r["row"]["expected"] != r["own_license"]] == []
+
+
 @pytest.mark.parametrize(
     ("schema", "record"),
     [
