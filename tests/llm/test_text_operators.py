@@ -12,7 +12,7 @@ import pytest
 import xxhash
 
 from textbayes.llm.decontamination import benchmark_hits, without_benchmark
-from textbayes.llm.quality import CUT, fit_quality, with_quality
+from textbayes.llm.quality import CUT, features, fit_quality, with_quality
 from textbayes.llm.repeats import without_repeats
 from textbayes.llm.simhash import near_duplicates
 
@@ -166,6 +166,17 @@ def test_quality_on_held_out_documents(spark, small_folder):
     assert right >= 0.95
 
 
+def test_quality_threshold_covers_labels_beyond_the_sample(spark, small_folder):
+    texts = spark.read.parquet(f"{small_folder}/documents.parquet")
+    labels = spark.read.parquet(f"{small_folder}/labels.parquet").filter("doc_id IS NOT NULL AND quality IN (0, 1)")
+    model = fit_quality(texts, labels, sample=40)
+    rows = texts.join(labels, "doc_id").select("text", "quality").toArrow()
+    scores = np.sort(features(rows.column("text").combine_chunks()) @ model.weights)
+    poor = rows.column("quality").to_pylist().count(0)
+    assert len(scores) > 40
+    assert model.threshold == pytest.approx((scores[poor - 1] + scores[poor]) / 2, abs=1e-9)
+
+
 def test_quality_without_two_kinds_of_labels(spark):
     rows = docs(spark, odd_texts() + [(1, "Some words here.")])
     labels = spark.createDataFrame([(1, 1), (None, 0), (77, 0)], "doc_id long, quality int")

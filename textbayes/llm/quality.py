@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textbayes.llm.buffers import byte_class, byte_slices, joined, runs, span_hashes
+from textbayes.llm.tables import saved
 
 # Labelled documents that a model is fitted on at most, in the order of a hash of their ids.
 SAMPLE = 20_000
@@ -120,21 +121,49 @@ def _compared(good: np.ndarray, poor: np.ndarray) -> np.ndarray:
     return weights / scale
 
 
+def _quantile(keys: DataFrame, below: int) -> tuple[int, int]:
+    """The ``below``-th smallest ``key`` and the next one, found by counting ever finer buckets of keys."""
+    left, inside = below, F.lit(True)
+    for shift in (48, 32, 16, 0):
+        bucket = F.shiftright("key", shift)
+        for value, n in sorted(keys.filter(inside).groupBy(bucket.alias("bucket")).count().collect()):
+            if left <= n:
+                break
+            left -= n
+        inside = bucket == value
+    return value, value if left < n else keys.filter(F.col("key") > value).agg(F.min("key")).first()[0]
+
+
+def _threshold(docs: DataFrame, labels: DataFrame, weights: np.ndarray) -> float:
+    """The score that as many labelled documents are below as there are poor
+    ones. Texts are scored where they lie; only ids and scores are joined."""
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in byte_slices(batches, "text"):
+            bits = (features(part.column("text")) @ weights + 0.0).view(np.int64)
+            # Integers in the order of the scores: those of negative numbers run backwards.
+            yield pa.record_batch([part.column("_id"), pa.array(bits ^ ((bits >> 63) & np.int64(2**63 - 1)))], ["_id", "key"])
+
+    scored = docs.mapInArrow(rate, f"_id {docs.schema['_id'].dataType.simpleString()}, key long")
+    keys = saved(scored.join(labels, "_id").select("key", "quality"), "labelled-scores")
+    around = np.array(_quantile(keys, keys.filter("quality = 0").count()), np.int64)
+    return float((around ^ ((around >> 63) & np.int64(2**63 - 1))).view(float).mean())
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc_id: str = "doc_id", text: str = "text") -> QualityModel:
     """Fit on the documents with a ``quality`` of 1 (good) or 0 (poor) in ``labels``.
 
-    At most ``sample`` labels are used: those whose ids have the smallest
-    hashes. Labels without id, quality or document don't count. If one of the
+    The weights come from at most ``sample`` labels, those whose ids have the
+    smallest hashes; the threshold comes from all of them. Labels without id, quality or document don't count. If one of the
     two kinds is missing there is nothing to compare, and all documents get
     the same accepting score.
     """
-    chosen = (
-        labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)")
-        .select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("quality"))
-        .orderBy(F.xxhash64("_id"), "_id", "quality")
-        .limit(sample)
+    usable = labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)").select(
+        F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("quality")
     )
-    rows = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "_id").select("text", "quality")
+    chosen = usable.orderBy(F.xxhash64("_id"), "_id", "quality").limit(sample)
+    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text"))
+    rows = texts.join(F.broadcast(chosen), "_id").select("text", "quality")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in byte_slices(batches, "text"):
@@ -148,6 +177,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, doc_id
     order = np.lexsort((*measured.T, quality))
     measured, quality = measured[order], quality[order]
     weights = _compared(measured[quality == 1], measured[quality == 0])
+    if usable.count() > sample:
+        return QualityModel(weights, _threshold(texts, usable, weights))
     scores = np.sort(measured @ weights)
     at = int((quality == 0).sum())
     return QualityModel(weights, float(scores[at - 1] + scores[at]) / 2)
