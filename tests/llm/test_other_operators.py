@@ -123,6 +123,20 @@ def test_url_rules(spark):
     assert {r["verdict"] for r in judge_urls(pages, listed.limit(0)).collect()} == {"allow"}
 
 
+def test_url_rules_beyond_ascii(spark):
+    rules = [("example.com", "/é/", "block"), ("bücher.example", "/", "block"), ("bücher.example", "/für/", "allow"), ("例え.jp", "/本", "block")]
+    expected = {
+        "http://www.example.com/é/x": ("example.com/é/", "block"),
+        "http://example.com/e/x": (None, "allow"),
+        "http://bücher.example/x": ("bücher.example/", "block"),
+        "http://a.bücher.example/für/x": ("bücher.example/für/", "allow"),
+        "http://例え.jp/本棚": ("例え.jp/本", "block"),
+    }
+    pages = spark.createDataFrame([(u,) for u in expected], "url string")
+    found = judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
+    assert {r["row"]["url"]: (r["rule"], r["verdict"]) for r in found} == expected
+
+
 def test_licenses_of_files(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."),

@@ -46,7 +46,7 @@ def write_rules(rules: DataFrame) -> list[str]:
     store.create_dir(root)
     rows = (
         rules.filter("host IS NOT NULL AND path IS NOT NULL")
-        .groupBy(F.concat(F.translate("host", UPPER, LOWER), "path").alias("rule"), F.length("host").alias("host_length"))
+        .groupBy(F.concat(F.translate("host", UPPER, LOWER), "path").alias("rule"), F.octet_length("host").alias("host_length"))
         .agg(F.max("verdict").alias("verdict"))
     )
 
@@ -103,8 +103,9 @@ def _longest(hosts: pa.Array, paths: pa.Array, files: list[RuleFile]) -> tuple[l
             hit, rule = file.matches(data, suffix[rows], host_ends[url[rows]] + length)
             found = file.table.take(pa.array(rule))
             for u, text, host, verdict in zip(url[rows[hit]].tolist(), *(found.column(c).to_pylist() for c in ("rule", "host_length", "verdict")), strict=True):
-                if (len(text), host) > best[u] and len(text) - host == length:
-                    best[u], rules[u], verdicts[u] = (len(text), host), text, verdict
+                size = len(text.encode())
+                if (size, host) > best[u] and size - host == length:
+                    best[u], rules[u], verdicts[u] = (size, host), text, verdict
     return rules, verdicts
 
 
@@ -113,8 +114,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url:
     ``rule`` and ``verdict`` of every row.
 
     A rule fits its host and all subdomains of it where the path starts with
-    the rule's. The longest rule wins, or of equal ones that with the longer
-    host; without any, ``rule`` is null and the verdict is ``default``. A null
+    the rule's. The longest rule (in UTF-8 bytes) wins, or of equal ones that
+    with the longer host; without any, ``rule`` is null and the verdict is ``default``. A null
     URL has an empty host and path.
     """
     uris = write_rules(rules)
