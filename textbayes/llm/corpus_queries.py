@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textbayes.llm.alignment import align_tokens
 from textbayes.llm.decontamination import benchmark_hits
 from textbayes.llm.embedding_dedup import embedding_groups
 from textbayes.llm.packing import pack_documents
@@ -95,3 +96,20 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
     found = judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules)
     return found.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut each document, and how common
+    the pairs of tokens that meet in it are."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = align_tokens(docs, default_tokenizer("byte_bpe_50k.json"), default_tokenizer("piece_bpe_32k.model"))
+    return found.select(
+        "row.doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )

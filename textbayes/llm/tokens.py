@@ -29,6 +29,12 @@ _LATIN_CAPITAL = byte_class((0x80, 0x96), (0x98, 0x9E))
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_NAMES = {byte: 0x100 + n for n, byte in enumerate(_UNPRINTABLE)}
 
+
+def byte_of_char() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    return {chr(_BYTE_NAMES.get(byte, byte)): byte for byte in range(256)}
+
+
 # Steps of tokenizers that lower-case a text, drop its white space and encode
 # each run of letters by itself: there, a word's ids don't depend on its neighbours.
 _WORDWISE_STEPS = ["NFC", "Replace", "Lowercase"]
