@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ class Pool:
 
     def add(self, lists: list[list[int]]) -> None:
         counts = np.fromiter(map(len, lists), np.int64, len(lists))
-        new = np.fromiter((i for ids in lists for i in ids), np.uint32, counts.sum())
+        new = np.fromiter(chain.from_iterable(lists), np.uint32, counts.sum())
         self.ids = np.concatenate([self.ids, new])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
 
@@ -92,8 +93,11 @@ class TokenizerPair:
         spaced = [" " + run for run in runs]
         a = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
         b = self.b.encode(runs, num_threads=1)
-        joined = [(b"".join(map(self.a_bytes.__getitem__, x)), b"".join(map(self.b_bytes.__getitem__, y))) for x, y in zip(a, b, strict=True)]
-        same = [x == y == run.encode() for (x, y), run in zip(joined, spaced, strict=True)]
+        read = [run.encode() for run in spaced]
+        same = [
+            run == b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y))
+            for run, x, y in zip(read, a, b, strict=True)
+        ]
         self.whole = np.concatenate([self.whole, np.array(same, bool)])
         self.pools[0].add(a)
         self.pools[1].add(b)
@@ -171,24 +175,28 @@ def linked(batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray) -> L
     tokenizers, so that byte offsets agree across texts."""
     (a_ids, a_ends), (b_ids, b_ends) = _flat(batch.column("a")), _flat(batch.column("b"))
     a_to, b_to = np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids])
-    a_from = a_to - a_sizes[a_ids]
-    first, last = np.searchsorted(b_to, a_from, "right"), np.searchsorted(b_to, a_to, "left")
-    n = last - first + 1
+    # Per byte offset, whether a token of b ends there, and how many do up to it.
+    b_end = np.zeros((a_to[-1] if len(a_to) else 0) + 1, bool)
+    b_end[b_to] = True
+    b_upto = np.cumsum(b_end, dtype=np.int32)
+    first, last = b_upto[a_to - a_sizes[a_ids]], b_upto[a_to - 1]
+    n = (last - first + 1).astype(np.int64)
     left = np.repeat(np.arange(len(a_ids)), n)
     right = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
-    shared = a_to[b_to[last] == a_to] if len(a_to) else a_to
+    shared = np.zeros(len(b_end), bool)
+    shared[a_to] = b_end[a_to]
+    group = np.cumsum(shared, dtype=np.int32)
     doc = np.repeat(np.arange(len(a_ends)), np.diff(a_ends, prepend=0))
-    return Links(
-        a_ids, b_ids, a_ends, b_ends, np.searchsorted(shared, a_to), np.searchsorted(shared, b_to), doc[left], a_ids[left], b_ids[right]
-    )
+    return Links(a_ids, b_ids, a_ends, b_ends, group[a_to - 1], group[b_to - 1], doc[left], a_ids[left], b_ids[right])
 
 
 def _group_texts(links: Links, names: np.ndarray) -> list[bytes]:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``: the ids of both tokenizers in order."""
     n_a, n_b = len(links.a_ids), len(links.b_ids)
     # In front of a token stand all tokens of earlier groups and, for one of b, its own group's tokens of a.
-    a_at = np.arange(n_a) + np.searchsorted(links.b_group, links.a_group)
-    b_at = np.arange(n_b) + np.searchsorted(links.a_group, links.b_group, "right")
+    a_upto, b_upto = np.cumsum(np.bincount(links.a_group)), np.cumsum(np.bincount(links.b_group))
+    a_at = np.arange(n_a) + np.append(0, b_upto)[links.a_group]
+    b_at = np.arange(n_b) + a_upto[links.b_group]
     spelled = np.empty(n_a + n_b, np.int64)
     a_last, b_last = (np.append(g[1:] != g[:-1], True)[: len(g)] for g in (links.a_group, links.b_group))
     # Behind each id stands "," or, at the end of its side, "|" or ";".

@@ -10,6 +10,7 @@ from textbayes.llm.alignment import align_tokens
 from textbayes.llm.decontamination import benchmark_hits
 from textbayes.llm.embedding_dedup import embedding_groups
 from textbayes.llm.packing import pack_documents
+from textbayes.llm.phrases import collocations
 from textbayes.llm.quality import CUT, fit_quality, with_quality
 from textbayes.llm.repeats import without_repeats
 from textbayes.llm.simhash import near_duplicates
@@ -113,3 +114,18 @@ def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
         "count_sum",
         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
     )
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    found = collocations(_table(spark, folder, "documents"), min_count=100, max_words=5, top=2000)
+    return found.select(
+        "lang",
+        "rank",
+        "phrase",
+        F.col("count").alias("a"),
+        F.col("left_count").alias("l"),
+        F.col("right_count").alias("r"),
+        F.col("n_words").alias("n"),
+        "score",
+    )
