@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from textbayes.llm.alignment import align_tokens
 from textbayes.llm.decontamination import benchmark_hits
 from textbayes.llm.embedding_dedup import embedding_groups
+from textbayes.llm.mixing import mix_sources
 from textbayes.llm.packing import pack_documents
 from textbayes.llm.phrases import collocations
 from textbayes.llm.quality import CUT, fit_quality, with_quality
@@ -129,3 +130,11 @@ def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
         F.col("n_words").alias("n"),
         "score",
     )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources by weight."""
+    mix = mix_sources(_table(spark, folder, "documents").select("doc_id", "text", "source"), weights=[5, 2, 1], most=3, keep=["doc_id"])
+    taken = F.sum(F.when(F.col("shard").isNotNull(), F.col("n_words")).otherwise(0)).alias("taken")
+    alike = [F.first(c).alias(c) for c in ("size", "source_size", "target")]
+    return mix.groupBy("number").agg(F.first("row.doc_id").alias("doc_id"), *alike, taken).drop("number")
