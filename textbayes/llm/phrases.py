@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textbayes.functions.joins import broadcast_if_small
 from textbayes.llm.buffers import byte_class, byte_slices, joined, lower_ascii, xxh64
 from textbayes.llm.tables import saved
 
@@ -43,7 +44,7 @@ SLICE_BYTES = 8 << 20
 _PIECE_END = byte_class((0x0A, 0x0D), (0x21, 0x21), (0x2C, 0x2C), (0x2E, 0x2E), (0x3A, 0x3B), (0x3F, 0x3F))
 _GAP = _PIECE_END | byte_class((0x20, 0x20), (0x09, 0x09))
 
-_STRIPES = "lang string, prefix string, segment int, next array<string>, n array<long>"
+_STRIPES = "lang string, prefix string, segment int, next string, n array<int>"
 
 
 class Frequent:
@@ -79,7 +80,7 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 
 def _stripes(lang: str, prefixes: pa.Array, words: pa.Array, before: np.ndarray, segment: np.ndarray, after: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     """Rows of one stripe, or one segment of a stripe, each: ``n`` uses of the word
-    ``after`` behind the prefix ``before``."""
+    ``after`` behind the prefix ``before``. The words of a stripe are joined by spaces."""
     order = np.lexsort([segment, before])
     before, segment = before[order], segment[order]
     last = np.flatnonzero(np.append((before[1:] != before[:-1]) | (segment[1:] != segment[:-1]), True))
@@ -88,8 +89,8 @@ def _stripes(lang: str, prefixes: pa.Array, words: pa.Array, before: np.ndarray,
         pa.array([lang] * len(last), pa.string()),
         prefixes.take(pa.array(before[last])),
         pa.array(segment[last], pa.int32()),
-        pa.ListArray.from_arrays(ends, words.take(pa.array(after[order]))),
-        pa.ListArray.from_arrays(ends, pa.array(n[order], pa.int64())),
+        pc.binary_join(pa.ListArray.from_arrays(ends, words.take(pa.array(after[order]))), " "),
+        pa.ListArray.from_arrays(ends, pa.array(n[order], pa.int32())),
     ]
     return pa.record_batch(columns, ["lang", "prefix", "segment", "next", "n"])
 
@@ -145,7 +146,7 @@ def _frequent_phrases(docs: DataFrame, stripes, min_count: int) -> DataFrame:
 
     key = ["lang", "prefix", "segment"]
     found = docs.mapInArrow(scan, _STRIPES).repartition(*key)
-    entries = found.select(*key, F.inline(F.arrays_zip("next", "n")))
+    entries = found.select(*key, F.inline(F.arrays_zip(F.split("next", " ").alias("next"), "n")))
     counts = entries.groupBy(*key, "next").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
     return saved(counts.select("lang", "prefix", "next", "n"), "phrase-stripes")
 
@@ -176,7 +177,7 @@ def _scored(phrases: DataFrame) -> DataFrame:
     total = counts.filter("part = ''").select("lang", F.col("n").alias("n_words"))
     exact = "1000 * cast(count AS decimal(19, 0)) * cast(n_words AS decimal(19, 0)) div (cast(left_count AS decimal(19, 0)) * cast(right_count AS decimal(19, 0)))"
     best = F.min(F.struct(F.expr(exact).alias("score"), "cut", "left_count", "right_count"))
-    return cuts.join(total, "lang").groupBy("lang", "phrase", "count", "n_words").agg(best.alias("best")).select(
+    return cuts.join(broadcast_if_small(total), "lang").groupBy("lang", "phrase", "count", "n_words").agg(best.alias("best")).select(
         "lang", "phrase", "count", "best.left_count", "best.right_count", "n_words", "best.score"
     )
 
