@@ -38,7 +38,9 @@ from textbayes.llm.tokens import byte_of_char
 # Pairs that are sent to every task, at up to 32 bytes each.
 MAX_PAIRS = 8_000_000
 # Runs of text whose ids a worker remembers. Beyond it the memory starts anew.
-KNOWN_RUNS = 400_000
+KNOWN_RUNS = 300_000
+# New runs that are encoded at once; a tokenizer's results take a kilobyte each.
+LEARN_RUNS = 10_000
 BLOCK = 1 << 16
 BRANCHES = 32
 
@@ -110,8 +112,8 @@ class TokenizerPair:
         if len(self.runs) > KNOWN_RUNS:
             self._forget()
         new = list(dict.fromkeys(run for runs in cut for run in runs if run not in self.runs))
-        if new:
-            self._learn(new)
+        for at in range(0, len(new), LEARN_RUNS):
+            self._learn(new[at : at + LEARN_RUNS])
         number = self.runs.__getitem__
         known = [np.fromiter(map(number, runs), np.int64, len(runs)) for runs in cut]
         known = [runs if self.whole[runs].all() else runs[:0] for runs in known]
@@ -274,7 +276,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, text: str = "text",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _tokenizers(*files.value)
-        for part in byte_slices(batches, "text", 4 << 20):
+        for part in byte_slices(batches, "text", 2 << 20):
             ids = [_id_lists(*found) for found in pair.encode(part.column("text").to_pylist())]
             yield pa.record_batch([part.column("row"), *ids], ["row", "a", "b"])
 
