@@ -21,7 +21,7 @@ from textbayes.functions.ranking import hash_order_cuts, rank_by_hash
 from textbayes.functions.text import hex_md5, tokenize
 from textbayes.operators.evaluation import macro_metrics
 from textbayes.operators.model import NaiveBayesModel
-from textbayes.operators.scoring import class_weights, is_token, predict, score_terms, terms_of_texts
+from textbayes.operators.scoring import class_weights, is_token, predict, prediction_margins, score_terms, terms_of_texts
 from textbayes.session import shared_dir
 
 # ---------------------------------------------------------------------------
@@ -310,6 +310,20 @@ def smoothing_trials(train: DataFrame, smoothings: Sequence[float], folds: int =
     )
 
 
+def held_out_margins(train: DataFrame, folds: int = 5) -> DataFrame:
+    """Every training document with non-empty text as the model without its fold predicts it:
+    (path, label, doc_id, predicted, margin), with the folds of :func:`kfold_cross_validation`.
+
+    ``margin`` is the score of the predicted class minus that of the runner-up, NULL without one.
+    """
+    ranked = _hash_ranked(train).withColumn("fold", ((F.col("k") - 1) % folds).cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))
+    model = _fit_tagged(ranked, "fold", others, strict=False)
+    doc = ["path", "label", "doc_id"]
+    scores = score_terms(terms_of_texts(ranked, ["fold", *doc]), class_weights(model), doc, ["fold"])
+    return prediction_margins(scores, ["fold", *doc]).select(*doc, "predicted", "margin")
+
+
 def accuracy_by_coverage(margins: DataFrame) -> DataFrame:
     """Accuracy over the surest 10%, 20%, ... 100% of predictions.
 

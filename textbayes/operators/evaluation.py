@@ -10,8 +10,11 @@ the macro means (Spark's ``avg`` skips NULL but keeps NaN).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,3 +121,43 @@ def evaluation_report(predictions: DataFrame, keys: Sequence[str] = ()) -> DataF
     ).select(*k, F.lit("micro").alias("scope"), F.lit(None).cast("string").alias("label"), *METRICS)
     wide = classes.unionByName(macro).unionByName(pooled)
     return wide.unpivot([*k, "scope", "label"], list(METRICS), "metric", "value")
+
+
+RESAMPLES = 20_000
+
+
+def _f1_limits(batches: Iterator[pa.RecordBatch], tails: tuple[float, float]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            name = f"{row['scope']} {row['label']}".encode()
+            rng = np.random.default_rng(zlib.crc32(name))
+            hits = 2 * rng.poisson(row["tp"], RESAMPLES)
+            misses = rng.poisson(row["misses"], RESAMPLES) * row["per_miss"]
+            values = (hits / np.maximum(hits + misses, 1))[hits + misses > 0]
+            known = len(values) and not np.isnan(row["f1"])
+            found.append(np.quantile(values, tails, method="inverted_cdf") if known else (np.nan, np.nan))
+        low, high = (pa.array([float(f[i]) for f in found], pa.float64()) for i in (0, 1))
+        yield pa.record_batch([*(batch.column(c) for c in ("scope", "label", "f1")), low, high], ["scope", "label", "f1", "low", "high"])
+
+
+def f1_intervals(predictions: DataFrame, share: float = 0.95) -> DataFrame:
+    """(scope, label, f1, low, high): per observed class and over all rows, the F1 and the
+    limits of the middle ``share`` of its values on resampled predictions.
+
+    A resample counts each row as often as a Poisson draw with mean 1 says. Sums of
+    such draws are Poisson draws too, with the number of rows as their mean. So each
+    resample needs two draws for a class, one for its hits and one for its misses, and no row is drawn by itself.
+    Draws are seeded by the class's name. Where F1 is NaN, so are the limits.
+    """
+    per_class = class_metrics(predictions).select(
+        F.lit("class").alias("scope"), "label", "tp", (F.col("fp") + F.col("fn")).alias("misses"), F.lit(1).alias("per_miss"), "f1"
+    )
+    # Over all classes each miss is a false positive and a false negative at once.
+    pooled = micro_metrics(predictions).where(F.col("tp").isNotNull()).select(
+        F.lit("micro").alias("scope"), F.lit(None).cast("string").alias("label"), "tp", F.col("fn").alias("misses"), F.lit(2).alias("per_miss"), "f1"
+    )
+    tails = ((1 - share) / 2, (1 + share) / 2)
+    return per_class.unionByName(pooled).mapInArrow(
+        lambda batches: _f1_limits(batches, tails), "scope string, label string, f1 double, low double, high double"
+    )

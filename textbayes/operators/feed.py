@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textbayes.functions.asof import with_last_fact
 from textbayes.functions.joins import broadcast_if_small
 from textbayes.functions.text import trim_ascii_space
 
@@ -97,6 +98,17 @@ def label_disagreement(feedback: DataFrame) -> DataFrame:
     )
 
 
+def labels_at_delivery(deliveries: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Each delivery with the last feedback on its document given by the time it arrived.
+
+    At equal times the greater ``feedback_id`` counts. A withdrawal gives a NULL label with its own id and time.
+    """
+    rows = deduplicate_deliveries(deliveries.select("delivery_id", "doc_key", "received_at"))
+    facts = feedback.select("doc_key", "assigned_at", "feedback_id", "label")
+    found = with_last_fact(rows, "received_at", facts, ["assigned_at", "feedback_id"], utc_day, ["doc_key"])
+    return found.select("row.*", *(f"fact.{c}" for c in ("label", "feedback_id", "assigned_at")))
+
+
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textbayes.functions.text import tokenize
-from textbayes.operators import feed, scoring
+from textbayes.operators import annotators, feed, scoring
 from textbayes.plans.corpus import corpus_model, table
 from textbayes.session import new_output_dir
 
@@ -64,6 +64,15 @@ SELECT feed,
 FROM d GROUP BY 1, 2
 """
 
+LABELS_AT_DELIVERY_SQL = """
+WITH d AS (SELECT DISTINCT delivery_id, doc_key, received_at FROM incoming_docs),
+f AS (SELECT DISTINCT feedback_id, doc_key, label, assigned_at FROM label_feedback)
+SELECT d.delivery_id, d.doc_key, d.received_at, f.label, f.feedback_id, f.assigned_at
+FROM d LEFT JOIN f ON f.doc_key = d.doc_key AND f.assigned_at <= d.received_at
+QUALIFY row_number() OVER (
+  PARTITION BY d.delivery_id ORDER BY f.assigned_at DESC NULLS LAST, f.feedback_id DESC) = 1
+"""
+
 
 def _saved(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Writes ``df`` as a Parquet table below the shared folder; returns it
@@ -120,3 +129,24 @@ def incoming_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def classify_incoming_documents(spark: SparkSession, folder: str) -> DataFrame:
     predictions = classify_deliveries(corpus_model(spark, folder), table(spark, folder, "incoming_docs"))
     return predictions.select("delivery_id", "doc_key", "predicted", "log_score")
+
+
+def label_in_force_at_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The label that each delivery's document carried when it arrived, to find
+    revisions that need a second look."""
+    return feed.labels_at_delivery(table(spark, folder, "incoming_docs"), table(spark, folder, "label_feedback"))
+
+
+def annotator_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each annotator's labels are right, label by label. The likely labels of each
+    document and the annotators' error rates are saved with it."""
+    path = new_output_dir(spark, "annotator_reliability")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    model = annotators.annotator_model(table(spark, folder, "label_feedback"), save)
+    save(model.documents, "document_labels")
+    save(model.error_rates, "error_rates")
+    return save(model.reliability, "reliability")
