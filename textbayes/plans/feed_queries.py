@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textbayes.functions.text import tokenize
-from textbayes.operators import annotators, feed, scoring
+from textbayes.operators import annotators, drift, feed, scoring
 from textbayes.plans.corpus import corpus_model, table
 from textbayes.session import new_output_dir
 
@@ -150,3 +150,8 @@ def annotator_reliability(spark: SparkSession, folder: str) -> DataFrame:
     save(model.documents, "document_labels")
     save(model.error_rates, "error_rates")
     return save(model.reliability, "reliability")
+
+
+def vocabulary_drift_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feed's vocabulary moved week by week, and when it changed for good."""
+    return drift.vocabulary_drift(feed.latest_versions(table(spark, folder, "incoming_docs")))
