@@ -16,6 +16,7 @@ The hash and counts are sent to the tasks. If there are more than
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -129,22 +130,29 @@ def _tokenizers(a: str, b: bytes) -> TokenizerPair:
     """The worker's pair of tokenizers, with the runs it knows already."""
     key = hash((a, b))
     if key not in _pairs:
+        # Spark has a worker for each core. Threads of their own would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _pairs.clear()
         _pairs[key] = TokenizerPair(a, b)
     return _pairs[key]
 
 
-def _id_lists(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The ids of each text as 32-bit little-endian bytes."""
-    data = ids.astype("<u4").tobytes()
-    offsets = np.concatenate([[0], ends]).astype(np.int32) * 4
+def _id_type(vocabulary: np.ndarray) -> str:
+    """Two bytes hold the ids of most vocabularies."""
+    return "<u2" if len(vocabulary) <= 1 << 16 else "<u4"
+
+
+def _id_lists(ids: np.ndarray, ends: np.ndarray, kind: str) -> pa.Array:
+    """The ids of each text as bytes."""
+    data = ids.astype(kind).tobytes()
+    offsets = np.concatenate([[0], ends]).astype(np.int32) * np.dtype(kind).itemsize
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _flat(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a column of such lists, and the end of each list in them."""
     parts = column.to_pylist()
-    return np.frombuffer(b"".join(parts), "<u4").astype(np.int64), np.cumsum([len(p) // 4 for p in parts])
+    return np.frombuffer(b"".join(parts), kind).astype(np.int64), np.cumsum([len(p) // np.dtype(kind).itemsize for p in parts])
 
 
 @dataclass(frozen=True)
@@ -175,7 +183,7 @@ class Links:
 def linked(batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Links:
     """Aligns all texts of a batch at once: they follow each other in both
     tokenizers, so that byte offsets agree across texts."""
-    (a_ids, a_ends), (b_ids, b_ends) = _flat(batch.column("a")), _flat(batch.column("b"))
+    (a_ids, a_ends), (b_ids, b_ends) = (_flat(batch.column(c), _id_type(sizes)) for c, sizes in (("a", a_sizes), ("b", b_sizes)))
     a_to, b_to = np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids])
     # Per byte offset, whether a token of b ends there, and how many do up to it.
     b_end = np.zeros((a_to[-1] if len(a_to) else 0) + 1, bool)
@@ -209,7 +217,7 @@ def _group_texts(links: Links, names: np.ndarray) -> list[bytes]:
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return byte_slices(batches, "a", 2 << 20)
+    return byte_slices(batches, "a", 1 << 19)
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,7 +285,8 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, text: str = "text",
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _tokenizers(*files.value)
         for part in byte_slices(batches, "text", 2 << 20):
-            ids = [_id_lists(*found) for found in pair.encode(part.column("text").to_pylist())]
+            found = pair.encode(part.column("text").to_pylist())
+            ids = [_id_lists(*f, _id_type(sizes)) for f, sizes in zip(found, (a_sizes, b_sizes), strict=True)]
             yield pa.record_batch([part.column("row"), *ids], ["row", "a", "b"])
 
     others = [c for c in docs.columns if c != text]
@@ -291,6 +300,8 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, text: str = "text",
         return links, links.a * n_b + links.b, n_pairs
 
     def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # All texts are encoded now, so the worker's tokenizers can go.
+        _pairs.clear()
         seen = np.empty(0, np.int64)
         for batch in _slices(batches):
             seen = np.union1d(seen, find(batch)[1])
