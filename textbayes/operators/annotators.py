@@ -86,7 +86,7 @@ def annotator_model(feedback: DataFrame, save: Callable[[DataFrame, str], DataFr
     truths = first.select("pattern", "n_docs", "true_label", (F.col("n") / every).alias("probability"))
     truths = save(truths, "round_00")
     for n in range(1, rounds + 1):
-        rates = save(_error_rates(votes, truths), f"error_rates_{n:02}")
+        rates = _error_rates(votes, truths)
         truths = save(_truths(votes, truths, rates), f"round_{n:02}")
     right = votes.join(truths.select("pattern", F.col("true_label").alias("label"), "probability"), ["pattern", "label"], "left")
     n_votes = F.col("n") * F.col("n_docs")
