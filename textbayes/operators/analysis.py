@@ -232,6 +232,11 @@ def _hash_ranked(train: DataFrame) -> DataFrame:
     )
 
 
+def hash_folds(train: DataFrame, folds: int = 5) -> DataFrame:
+    """Training documents with the ``fold`` that :func:`kfold_cross_validation` puts them into."""
+    return _hash_ranked(train).withColumn("fold", ((F.col("k") - 1) % folds).cast("int"))
+
+
 def _fit_tagged(
     tagged: DataFrame, model_col: str, train_models: Column, *, strict: bool = True
 ) -> NaiveBayesModel:
@@ -295,7 +300,7 @@ def smoothing_trials(train: DataFrame, smoothings: Sequence[float], folds: int =
     :func:`kfold_cross_validation`. All smoothings share one count of the
     training documents and one join.
     """
-    ranked = _hash_ranked(train).withColumn("fold", ((F.col("k") - 1) % folds).cast("int"))
+    ranked = hash_folds(train, folds)
     others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))
     model = _fit_tagged(ranked, "fold", others, strict=False)
     weights = [class_weights(model.with_smoothing(s)).withColumn("smoothing", F.lit(float(s))) for s in smoothings]
@@ -316,7 +321,7 @@ def held_out_margins(train: DataFrame, folds: int = 5) -> DataFrame:
 
     ``margin`` is the score of the predicted class minus that of the runner-up, NULL without one.
     """
-    ranked = _hash_ranked(train).withColumn("fold", ((F.col("k") - 1) % folds).cast("int"))
+    ranked = hash_folds(train, folds)
     others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))
     model = _fit_tagged(ranked, "fold", others, strict=False)
     doc = ["path", "label", "doc_id"]
