@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from textbayes.llm.chat import canonical_turns, format_conversations, read_conversations
-from textbayes.llm.embedding_dedup import embedding_groups
+from textbayes.llm.embedding_dedup import embedding_groups, near_links
 from textbayes.llm.licenses import file_licenses, license_texts
 from textbayes.llm.packing import Plan, pack_documents
 from textbayes.llm.token_files import read_tokens, token_checksums, unframed, framed, write_tokens
@@ -104,6 +104,31 @@ def test_embedding_groups(spark):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
 
 
+@pytest.mark.parametrize(("size", "min_cosine", "dense"), [(2, 0.0, 1000), (3, 0.0, 60), (3, 0.5, 1000), (3, 0.95, 1000), (64, 0.0, 1000), (64, 0.5, 60), (64, 0.95, 25)])
+def test_embedding_links_at_any_cosine(spark, size, min_cosine, dense):
+    rng = np.random.default_rng(size)
+    vectors = rng.standard_normal((120, size))
+    vectors[60:] = vectors[0] + rng.standard_normal((60, size)) * np.linspace(0, 0.4, 60)[:, None]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = (unit @ unit.T >= min_cosine) | np.eye(120, dtype=bool)
+    near[0, 60] = near[60, 0] = True
+    group = np.arange(120)
+    for _ in range(120):
+        group = np.where(near, group[None, :], 120).min(axis=1)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embedding_groups(rows, min_cosine, dense=dense).collect()}
+    assert found == {i: (int(near[i].sum()) - 1, int(group[i])) for i in range(120)}
+
+
+def test_rows_of_a_large_group_grow_with_its_size(spark):
+    rng = np.random.default_rng(1)
+    vectors = (rng.standard_normal(64) + rng.standard_normal((400, 64)) * 0.01).tolist()
+    rows = spark.createDataFrame([(i, 1, v) for i, v in enumerate(vectors)], "id long, copies long, embedding array<double>")
+    links = near_links(rows, 0.95).collect()
+    assert sum(r["links"] for r in links) == 400 * 399
+    assert len(links) < 400 * 20
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
     urls = ["HTTP://A.EXAMPLE.com/en/x?://", "://com", "x://com/", "x://fcom/", "a://WWW.example.com/en/", None, "", "h://é.net/es/é", "h://net?/es/", "h://a.net/es/b.com/"]
