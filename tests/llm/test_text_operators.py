@@ -8,13 +8,16 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from textbayes.llm.decontamination import benchmark_hits, without_benchmark
 from textbayes.llm.quality import CUT, features, fit_quality, with_quality
 from textbayes.llm.repeats import without_repeats
 from textbayes.llm.simhash import near_duplicates
+from textbayes.llm.tokens import TextEncoder, default_tokenizer
 
 NO_ID = 1 << 62
 
@@ -145,6 +148,28 @@ def test_benchmark_hits(spark):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
 
 
+def _alike(length):
+    """Two different words that weak hashes confuse: a Thue-Morse word and its complement."""
+    word = "a"
+    while len(word) < length:
+        word += word.translate({97: "b", 98: "a"})
+    return word, word.translate({97: "b", 98: "a"})
+
+
+@pytest.mark.parametrize("length", [128, 1024, 4096])
+def test_long_regular_words_are_told_apart(spark, length):
+    word, other = _alike(length)
+    spec = open(default_tokenizer(), encoding="utf-8").read()
+    texts = [f"{word} x", f"{other} x", other, word]
+    ids, counts = TextEncoder(spec).encode(pa.array(texts))
+    plain = [e.ids for e in Tokenizer.from_str(spec).encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == plain
+
+    items = spark.createDataFrame([(1, word)], "item_id long, text string")
+    hits = benchmark_hits(docs(spark, [(1, f"a {word}"), (2, f"a {other}")]), items).collect()
+    assert sorted(tuple(r)[2:] for r in hits) == [([], []), ([1], [1])]
+
+
 def test_benchmark_in_several_parts_gives_the_same(spark, small_folder, monkeypatch):
     from textbayes.llm import decontamination
 

@@ -12,9 +12,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SLICE_BYTES = 1 << 20
 
+# From this length on, words are hashed one by one.
+LONG_WORD = 256
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -87,7 +91,10 @@ def _powers(size: int, base: int) -> np.ndarray:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each span of ``values``; equal contents hash alike
-    wherever they stand. ``values`` are bytes or 64-bit hashes of items."""
+    wherever they stand. ``values`` are bytes or 64-bit hashes of items.
+
+    Some long, regular spans of different contents hash alike too; where that
+    would matter, use :func:`word_hashes`."""
     terms = _BYTE_VALUES[values] if values.dtype == np.uint8 else values
     size = 1 << max(16, len(terms).bit_length())
     sums = np.zeros(len(terms) + 1, np.uint64)
@@ -171,3 +178,13 @@ def xxh64(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0)
             h = (h ^ (h >> np.uint64(29))) * _P3
             out[rows] = h ^ (h >> np.uint64(32))
     return out
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """XXH64 of every word of a byte array, whatever the lengths of the words."""
+    out, long = np.empty(len(starts), np.uint64), ends - starts >= LONG_WORD
+    out[~long] = xxh64(data, starts[~long], ends[~long])
+    if long.any():
+        whole = memoryview(np.ascontiguousarray(data))
+        out[long] = [xxhash.xxh64_intdigest(whole[a:b]) for a, b in zip(starts[long].tolist(), ends[long].tolist(), strict=True)]
+    return out

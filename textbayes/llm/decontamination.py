@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textbayes.llm.buffers import byte_class, byte_slices, joined, lower_ascii, runs, span_hashes
+from textbayes.llm.buffers import byte_class, byte_slices, joined, lower_ascii, runs, span_hashes, word_hashes
 
 GRAM = 4
 
@@ -41,7 +41,7 @@ class Words:
         self.text = np.concatenate([np.repeat(np.arange(len(texts)), self.counts + 1), [len(texts)]])
         self.first = np.cumsum(self.counts + 1) - self.counts
         self.hashes = np.full(len(self.text), gap, np.uint64)
-        self.hashes[np.arange(len(begin)) + text + 1] = span_hashes(data, begin, end)
+        self.hashes[np.arange(len(begin)) + text + 1] = word_hashes(data, begin, end)
 
     def grams(self, size: int) -> np.ndarray:
         """Hash of the ``size`` words from each place; ``_NONE`` where a gap intervenes."""

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from textbayes.llm.buffers import byte_class, joined, lower_ascii, span_hashes
+from textbayes.llm.buffers import byte_class, joined, lower_ascii, word_hashes
 
 # Words whose ids a worker remembers. Beyond it the memory starts anew.
 KNOWN_WORDS = 2_000_000
@@ -100,7 +100,7 @@ class TextEncoder:
         """Where each word's ids are, after encoding the words not met before.
         ``simple`` words are lower-case Latin letters, which the vocabulary's
         merges can take without the steps before them."""
-        words, first, inverse = np.unique(span_hashes(data, begin, end), return_index=True, return_inverse=True)
+        words, first, inverse = np.unique(word_hashes(data, begin, end), return_index=True, return_inverse=True)
         if len(self.hashes) > KNOWN_WORDS:
             self._forget()
         at = np.searchsorted(self.hashes, words)
