@@ -185,6 +185,34 @@ def test_licenses_of_files(spark):
     }
 
 
+def test_licenses_from_the_root_and_past_unknown_ones(spark):
+    files = [
+        ("LICENSE", "Released under the MIT License."),
+        ("main.py", "code"),
+        ("src/main.py", "code"),
+        ("vendor/LICENSE", "All rights reserved."),
+        ("vendor/x/y.py", "code"),
+        ("vendor/free/COPYING", "Licensed under the Apache License, Version 2.0."),
+        ("vendor/free/LICENSE", "See the other file."),
+        ("vendor/free/z.py", None),
+        ("/top/LICENSE", "Released under the MIT License."),
+        ("/top/a.py", "code"),
+    ]
+    found = file_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r["row"]["path"]: (r["license"], r["inherited_from"]) for r in found} == {
+        "LICENSE": ("MIT", None),
+        "main.py": ("MIT", ""),
+        "src/main.py": ("MIT", ""),
+        "vendor/LICENSE": ("UNKNOWN", "vendor"),
+        "vendor/x/y.py": ("UNKNOWN", "vendor"),
+        "vendor/free/COPYING": ("Apache-2.0", None),
+        "vendor/free/LICENSE": ("Apache-2.0", "vendor/free"),
+        "vendor/free/z.py": ("Apache-2.0", "vendor/free"),
+        "/top/LICENSE": ("MIT", None),
+        "/top/a.py": ("MIT", "/top"),
+    }
+
+
 def test_common_licenses_and_their_relatives(spark):
     texts = dict(license_texts())
     named = {name: text.replace("<year>", "2019").replace("<copyright holders>", "Ada Example and others") for name, text in texts.items()}

@@ -113,6 +113,9 @@ NOTICES = (
 _NAMING = re.compile(r"mit|bsd|isc|apache|mozilla|cc0|[al]?gplv\d|v?[1-9]")
 _LIMITING = re.compile(r"lesser|library|affero|nc|nd|sa|noncommercial|noderivatives|sharealike")
 
+# The licence of a directory whose licence files have no known notice.
+UNKNOWN = "UNKNOWN"
+
 # Full texts up to this length are also looked for inside other files.
 EMBEDDED_BYTES = 4_000
 
@@ -267,19 +270,21 @@ def file_licenses(
     ``own_license`` is an SPDX identifier, or the expression of the file's SPDX
     tag as written. Null and empty texts have no notice. A file without a path inherits
     nothing. Of several licence files in a directory the one most similar to
-    a notice counts, then the first by name of the licence.
+    a notice counts, then the first by name of the licence. If none of them has a known
+    notice, the licence there and below is ``UNKNOWN``, not that of a directory above.
     """
     found = saved(own_licenses(files, list(notices), min_cosine, text), "file-licenses")
     parts = F.split(F.col("row").getField(path), "/")
     placed = found.withColumn("directory", F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/"))
     name = F.element_at(parts, -1)
     granted = (
-        placed.filter(name.rlike(LICENSE_FILE) & F.col("own_license").isNotNull())
+        placed.filter(name.rlike(LICENSE_FILE))
         .groupBy(F.col("directory").alias("inherited_from"))
-        .agg(F.min(F.struct(-F.col("cosine"), F.col("own_license").alias("license")))["license"].alias("license"))
+        .agg(F.min(F.struct(-F.coalesce("cosine", F.lit(-1.0)), F.coalesce("own_license", F.lit(UNKNOWN)).alias("license")))["license"].alias("license"))
     )
     steps = F.split("directory", "/")
-    above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(steps, 1, n), "/").alias("inherited_from")))
+    # The first directory of relative paths is the empty one.
+    above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(steps, 1, n), "/").alias("inherited_from")))
     nearest = (
         placed.select("directory").filter("directory IS NOT NULL").distinct()
         .select("directory", F.inline(above))
