@@ -36,3 +36,14 @@ def test_rare_terms_count_as_common_ones_do(spark, max_common):
 def test_common_terms_are_not_shuffled(spark):
     plan = scoring.score_texts(_model(spark), _docs(spark), DOC)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(term" not in plan.split("InMemoryRelation")[0]
+
+
+def test_token_scores_are_paired_with_classes_after_the_shuffles(spark):
+    prepared = scoring.prepare_documents(_docs(spark))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = scoring.token_scores(_model(spark), prepared, DOC)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(token" in plan
+    assert "hashpartitioning(candidate" not in plan
