@@ -2,7 +2,7 @@
 
 import pytest
 
-from textbayes.operators import scoring
+from textbayes.operators import analysis, scoring
 from textbayes.operators.counting import class_doc_counts, class_token_counts
 from textbayes.operators.model import NaiveBayesModel
 
@@ -47,3 +47,11 @@ def test_token_scores_are_paired_with_classes_after_the_shuffles(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "hashpartitioning(token" in plan
     assert "hashpartitioning(candidate" not in plan
+
+
+def test_smoothings_share_the_rows_that_are_shuffled(spark):
+    trials = analysis.smoothing_trials(_docs(spark), [0.1, 1.0], folds=2)
+    plan = trials._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert "REPARTITION_BY_COL" not in plan
+    rows = trials.collect()
+    assert sorted((r["doc_id"], r["smoothing"]) for r in rows) == [(d, s) for d in "1234" for s in (0.1, 1.0)]

@@ -10,7 +10,6 @@ then run once, keyed by the model.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +20,15 @@ from textbayes.functions.ranking import hash_order_cuts, rank_by_hash
 from textbayes.functions.text import hex_md5, tokenize
 from textbayes.operators.evaluation import macro_metrics
 from textbayes.operators.model import NaiveBayesModel
-from textbayes.operators.scoring import class_weights, is_token, predict, prediction_margins, score_terms, terms_of_texts
+from textbayes.operators.scoring import (
+    class_weights,
+    is_token,
+    predict,
+    prediction_margins,
+    score_terms,
+    terms_of_texts,
+    uses_in_texts,
+)
 from textbayes.session import shared_dir
 
 # ---------------------------------------------------------------------------
@@ -261,8 +268,8 @@ def _fit_tagged(
 
 def _held_out_terms(tagged: DataFrame, model_col: str, test_models: Column) -> DataFrame:
     """Terms of the held-out documents with non-empty text, once for each model
-    that tests them. They are counted first and fanned out after that."""
-    terms = terms_of_texts(tagged.select("label", "doc_id", "text", test_models.alias("_models")), ["label", "doc_id", "_models"])
+    that tests them."""
+    terms = uses_in_texts(tagged.select("label", "doc_id", "text", test_models.alias("_models")), ["label", "doc_id", "_models"])
     return terms.select("label", "doc_id", "term", "tf", F.explode("_models").alias(model_col))
 
 
@@ -298,19 +305,23 @@ def smoothing_trials(train: DataFrame, smoothings: Sequence[float], folds: int =
     own, or NULL if the model can't predict that one, because no document of it
     outside the fold has a token. The folds are those of
     :func:`kfold_cross_validation`. All smoothings share one count of the
-    training documents and one join.
+    training documents, one join and one row for each document and class.
     """
     ranked = hash_folds(train, folds)
     others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))
     model = _fit_tagged(ranked, "fold", others, strict=False)
-    weights = [class_weights(model.with_smoothing(s)).withColumn("smoothing", F.lit(float(s))) for s in smoothings]
+    names = [f"_score_{i}" for i in range(len(smoothings))]
+    weights = class_weights(model, dict(zip(names, smoothings)))
     doc = ["path", "label", "doc_id"]
-    scores = score_terms(
-        terms_of_texts(ranked, ["fold", *doc]), reduce(DataFrame.unionByName, weights), doc, ["fold"], ["smoothing", "candidate"]
-    )
-    best = F.min(F.struct((-F.col("log_score")).alias("neg"), F.col("candidate")))
-    own = F.max(F.when(F.col("candidate") == F.col("label"), F.col("log_score")))
-    return scores.groupBy("fold", *doc, "smoothing").agg(best.alias("_best"), own.alias("_own")).select(
+    scores = score_terms(uses_in_texts(ranked, ["fold", *doc]), weights, doc, ["fold"], per_use={n: n for n in names})
+
+    def trial(name: str, smoothing: float) -> Column:
+        best = F.min(F.struct((-F.col(name)).alias("neg"), F.col("candidate")))
+        own = F.max(F.when(F.col("candidate") == F.col("label"), F.col(name)))
+        return F.struct(F.lit(float(smoothing)).alias("smoothing"), best.alias("_best"), own.alias("_own"))
+
+    trials = scores.groupBy("fold", *doc).agg(F.array(*map(trial, names, smoothings)).alias("_trials"))
+    return trials.select(*doc, F.inline("_trials")).select(
         *doc, "smoothing", F.col("_best.candidate").alias("predicted"), (-F.col("_best.neg") - F.col("_own")).alias("margin")
     )
 
@@ -325,7 +336,7 @@ def held_out_margins(train: DataFrame, folds: int = 5) -> DataFrame:
     others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))
     model = _fit_tagged(ranked, "fold", others, strict=False)
     doc = ["path", "label", "doc_id"]
-    scores = score_terms(terms_of_texts(ranked, ["fold", *doc]), class_weights(model), doc, ["fold"])
+    scores = score_terms(uses_in_texts(ranked, ["fold", *doc]), class_weights(model), doc, ["fold"])
     return prediction_margins(scores, ["fold", *doc]).select(*doc, "predicted", "margin")
 
 
