@@ -55,3 +55,19 @@ def test_smoothings_share_the_rows_that_are_shuffled(spark):
     assert "REPARTITION_BY_COL" not in plan
     rows = trials.collect()
     assert sorted((r["doc_id"], r["smoothing"]) for r in rows) == [(d, s) for d in "1234" for s in (0.1, 1.0)]
+
+
+def test_trials_judge_documents_by_the_model_without_their_fold(spark):
+    folds = analysis.hash_folds(_docs(spark), 2).drop("k", "n", "_h")
+    want = {}
+    for fold in (0, 1):
+        others, held = folds.where(f"fold != {fold}"), folds.where(f"fold = {fold}")
+        model = NaiveBayesModel(class_doc_counts(others), class_token_counts(others), smoothing=0.1)
+        scores = {}
+        for r in scoring.score_texts(model, held, DOC).collect():
+            scores.setdefault((r["label"], r["doc_id"]), {})[r["candidate"]] = r["log_score"]
+        for (label, doc), s in scores.items():
+            best = min(s, key=lambda c: (-s[c], c))
+            want[doc] = (best, pytest.approx(s[best] - s[label], abs=1e-9) if label in s else None)
+    trials = analysis.smoothing_trials(_docs(spark), [1.0, 0.1], folds=2).where("smoothing = 0.1")
+    assert {r["doc_id"]: (r["predicted"], r["margin"]) for r in trials.collect()} == want
