@@ -38,6 +38,13 @@ def test_common_terms_are_not_shuffled(spark):
     assert "hashpartitioning(term" not in plan.split("InMemoryRelation")[0]
 
 
+def test_rare_terms_meet_their_classes_after_the_last_shuffle(spark):
+    uses = scoring.uses_in_texts(_docs(spark), DOC)
+    scores = scoring.score_terms(uses, scoring.class_weights(_model(spark)), DOC, max_common=514)
+    plan = scores._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")
+    assert any(part.find("inline(") < part.find("RepartitionByExpression [label") for part in plan if "inline(" in part)
+
+
 def test_token_scores_are_paired_with_classes_after_the_shuffles(spark):
     prepared = scoring.prepare_documents(_docs(spark))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

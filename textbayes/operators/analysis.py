@@ -21,6 +21,7 @@ from textbayes.functions.text import hex_md5, tokenize
 from textbayes.operators.evaluation import macro_metrics
 from textbayes.operators.model import NaiveBayesModel
 from textbayes.operators.scoring import (
+    class_counts,
     class_weights,
     is_token,
     predict,
@@ -28,6 +29,7 @@ from textbayes.operators.scoring import (
     score_terms,
     terms_of_texts,
     uses_in_texts,
+    weight_per_use,
 )
 from textbayes.session import shared_dir
 
@@ -311,9 +313,9 @@ def smoothing_trials(train: DataFrame, smoothings: Sequence[float], folds: int =
     others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))
     model = _fit_tagged(ranked, "fold", others, strict=False)
     names = [f"_score_{i}" for i in range(len(smoothings))]
-    weights = class_weights(model, dict(zip(names, smoothings)))
     doc = ["path", "label", "doc_id"]
-    scores = score_terms(uses_in_texts(ranked, ["fold", *doc]), weights, doc, ["fold"], per_use={n: n for n in names})
+    per_use = {name: weight_per_use(s) for name, s in zip(names, smoothings)}
+    scores = score_terms(uses_in_texts(ranked, ["fold", *doc]), class_counts(model), doc, ["fold"], per_use=per_use)
 
     def trial(name: str, smoothing: float) -> Column:
         best = F.min(F.struct((-F.col(name)).alias("neg"), F.col("candidate")))
